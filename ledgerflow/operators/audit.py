@@ -49,10 +49,15 @@ def record_size_stats(log: DataFrame) -> DataFrame:
 
 
 def hourly_throughput(log: DataFrame) -> DataFrame:
-    """Per topic and UTC hour of record time: records, value bytes and tombstones."""
+    """Per topic and UTC hour of record time: records, value bytes and tombstones.
+
+    The hour is computed from epoch microseconds, so it does not depend on the
+    session time zone.
+    """
     d = log.where(F.col("timestamp").isNotNull()).select(
         *COORD, "timestamp", byte_length("value").alias("vb")).dropDuplicates(COORD)
-    return d.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * F.lit(3600))
+    return d.groupBy("topic", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         _n(F.sum("vb")).alias("value_bytes"),
         F.count(F.when(F.col("vb").isNull(), 1)).alias("tombstones"),

@@ -256,3 +256,63 @@ def unread_record_counts(subscriptions: DataFrame, offsets: DataFrame, bounds: D
     return out.select(*GTP, F.col("committed_offset").alias("start_offset"), "end_offset",
                       (F.col("end_offset") - F.col("committed_offset")).alias("lag_offsets"),
                       F.coalesce("unread_records", F.lit(0)).cast("bigint").alias("unread_records"))
+
+
+def subscription_check(subscriptions: DataFrame, topics: DataFrame, groups: DataFrame,
+                       bounds: DataFrame) -> DataFrame:
+    """Per distinct (group_id, topic), one row per problem: unknown_topic, no_records, unknown_group, repeated.
+
+    Names are compared exactly. ``copies`` is the number of subscription rows of the pair.
+    """
+    c = subscriptions.groupBy("group_id", "topic").agg(F.count(F.lit(1)).alias("copies"))
+    known_t = topics.select("topic").distinct().withColumn("_lf_kt", F.lit(True))
+    rec_t = bounds.select("topic").distinct().withColumn("_lf_rt", F.lit(True))
+    known_g = groups.select("group_id").distinct().withColumn("_lf_kg", F.lit(True))
+    j = c.join(known_t, "topic", "left").join(rec_t, "topic", "left").join(known_g, "group_id", "left")
+    reasons = F.array(
+        F.when(F.col("_lf_kt").isNull(), F.lit("unknown_topic")),
+        F.when(F.col("_lf_kt").isNotNull() & F.col("_lf_rt").isNull(), F.lit("no_records")),
+        F.when(F.col("_lf_kg").isNull(), F.lit("unknown_group")),
+        F.when(F.col("copies") > 1, F.lit("repeated")),
+    )
+    return (j.select("group_id", "topic", "copies", F.explode(reasons).alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .select("group_id", "topic", "reason", "copies"))
+
+
+def lag_forecast(log: DataFrame, offsets: DataFrame, commits: DataFrame, bounds: DataFrame,
+                 hours: int = 24) -> DataFrame:
+    """Forecast of each group's lag per topic for each of the next ``hours`` hours.
+
+    The produce rate of a partition is the least-squares slope of offset over
+    record time (distinct records with a time); the consume rate of a group on
+    a partition is the slope of requested offset over request time in its
+    commit history, 0 with fewer than two distinct request times. Both are per
+    hour and at least 0. Current lag is the stored offset's backlog,
+    ``end_offset - committed_offset``, at least 0. The forecast for hour ``h``
+    is ``max(0, lag + (produce - consume) * h)`` per partition, summed per group
+    and topic. Partitions without a stored offset are left out: their resume
+    point is a policy decision, not history.
+    """
+    secs = F.unix_micros("timestamp") / F.lit(1e6)
+    recs = log.where(F.col("timestamp").isNotNull()).select(*TP, "offset", secs.alias("_lf_t")).dropDuplicates(
+        TP + ["offset"])
+    produce = recs.groupBy(*TP).agg(
+        F.greatest(F.coalesce(F.regr_slope("offset", "_lf_t"), F.lit(0.0)) * 3600, F.lit(0.0)).alias(
+            "produce_per_hour"))
+    csecs = F.unix_micros("requested_at") / F.lit(1e6)
+    cons = commits.select(*GTP, "until_offset", csecs.alias("_lf_t")).distinct().groupBy(*GTP).agg(
+        F.greatest(F.coalesce(F.regr_slope("until_offset", "_lf_t"), F.lit(0.0)) * 3600, F.lit(0.0)).alias(
+            "consume_per_hour"))
+    lag = consumer_lag(offsets, bounds).select(*GTP, F.greatest("lag", F.lit(0)).alias("lag"))
+    per = (lag.join(produce, TP, "left").join(cons, GTP, "left")
+           .fillna(0.0, ["produce_per_hour", "consume_per_hour"]))
+    per = per.withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+    fc = F.greatest(F.col("lag") + (F.col("produce_per_hour") - F.col("consume_per_hour")) * F.col("hours_ahead"),
+                    F.lit(0.0))
+    return per.groupBy("group_id", "topic", "hours_ahead").agg(
+        F.sum("lag").cast("bigint").alias("lag_now"),
+        F.sum("produce_per_hour").alias("produce_per_hour"),
+        F.sum("consume_per_hour").alias("consume_per_hour"),
+        F.round(F.sum(fc)).cast("bigint").alias("forecast_lag"),
+    )
