@@ -56,7 +56,7 @@ def end_offsets(log: DataFrame, partitions: DataFrame | None = None) -> DataFram
 
 
 def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROADCAST_RANGES,
-               width: int = RANGE_BUCKET) -> DataFrame:
+               width: int = RANGE_BUCKET, known_rows: int | None = None) -> DataFrame:
     """Pair each log row with every range ``[from_offset, until_offset)`` of its partition holding it.
 
     ``ranges`` carries ``topic, partition, from_offset, until_offset`` and any
@@ -64,7 +64,8 @@ def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROAD
     are few (counted first), they are broadcast and the log is filtered in
     place without a shuffle. Otherwise both sides are split into offset buckets
     and joined on (topic, partition, bucket), which bounds the rows per join key
-    even when one partition holds much of the log.
+    even when one partition holds much of the log. ``known_rows`` skips the
+    count when the caller already knows how many ranges there are.
     """
     r = ranges.where(F.col("from_offset") < F.col("until_offset"))
     r_cols = [c for c in r.columns if c not in TP]
@@ -73,7 +74,8 @@ def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROAD
     if clash:
         raise ValueError(f"range and log columns overlap: {sorted(clash)}")
     inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
-    if r.count() <= broadcast_rows:
+    n = known_rows if known_rows is not None else r.count()
+    if n <= broadcast_rows:
         return log.join(F.broadcast(r), TP).where(inside)
     rb = r.withColumn("_lf_b", F.explode(F.sequence(bucket_of("from_offset", width),
                                                      bucket_of(F.col("until_offset") - 1, width))))

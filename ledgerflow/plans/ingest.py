@@ -27,6 +27,7 @@ from ledgerflow.operators import offsets as offs
 from ledgerflow.operators.log import decode_records, offset_envelope_filter, range_join
 from ledgerflow.plans.state import StateStore
 from ledgerflow.schemas import COORD, DECODED_SCHEMA, DONE, GCOORD, GTP, IN_FLIGHT, PENDING, RK, TP
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import path_exists
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -71,6 +72,26 @@ def read_output(spark: SparkSession, out_path: str, schema=DECODED_SCHEMA) -> Da
     return ex.select(*schema.fieldNames())
 
 
+def _group_state(groups: DataFrame, ledger: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per group: ``stuck`` (has in-flight rows) and ``pending_after_repair``.
+
+    After a repair, a group's pending rows are its pending and in-flight rows
+    that retention has not wholly expired; a group without in-flight rows is
+    not repaired, so only its pending rows count.
+    """
+    j = ledger.where(F.col("status").isin(PENDING, IN_FLIGHT)).join(
+        bounds.select(*TP, "earliest_offset"), TP, "left")
+    alive = F.col("earliest_offset").isNull() | (F.col("until_offset") > F.col("earliest_offset"))
+    per = j.groupBy("group_id").agg(
+        F.max((F.col("status") == IN_FLIGHT).cast("int")).alias("_lf_stuck"),
+        F.max((F.col("status") == PENDING).cast("int")).alias("_lf_pending"),
+        F.max(alive.cast("int")).alias("_lf_alive"))
+    out = groups.join(per, "group_id", "left")
+    stuck = F.coalesce(F.col("_lf_stuck") == 1, F.lit(False))
+    pending = F.when(stuck, F.col("_lf_alive") == 1).otherwise(F.coalesce(F.col("_lf_pending") == 1, F.lit(False)))
+    return out.select("group_id", stuck.alias("stuck"), pending.alias("pending_after_repair"))
+
+
 @dataclass
 class IncrementResult:
     batch: DataFrame        # one row per processed range, with the records found in it
@@ -78,10 +99,6 @@ class IncrementResult:
     version: int | None     # state version written at the end, None when there was no work
 
 
-def _restrict(df: DataFrame, groups: DataFrame) -> DataFrame:
-    return df.join(groups, "group_id", "left_semi")
-
-
 def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions: DataFrame,
                   store: StateStore, out_path: str, *, groups: list[str] | None = None,
                   transform: Transform | None = None, min_size: int = led.DEFAULT_MIN_SIZE,
@@ -99,33 +116,44 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
     subs = subscriptions.select("group_id", "topic").distinct()
     if groups is not None:
         subs = subs.where(F.col("group_id").isin(groups))
-    mine = subs.select("group_id").distinct()
-
     offsets = store.offsets()
     ledger = store.ledger()
 
+    # One small query gives, per subscribed group, whether it has in-flight rows (to repair)
+    # and whether it will still have pending rows after the repair (else it is refilled). The
+    # group lists become literal filters, so each step's plan reads the stored ledger once
+    # instead of nesting the previous step's plan.
+    state = _group_state(subs.select("group_id").distinct(), ledger, bounds).collect()
+    mine = [r.group_id for r in state]
+    in_mine = F.col("group_id").isin(mine)
+    stuck = [r.group_id for r in state if r.stuck]
+    idle = [r.group_id for r in state if not r.pending_after_repair]
+
     # 1. Repair groups that were stopped with ranges in flight.
-    stuck = ledger.where(F.col("status") == IN_FLIGHT).select("group_id").distinct().join(
-        mine, "group_id", "left_semi")
-    ledger = led.recover_ledger(ledger, bounds, stuck)
-
-    # 2. Refill groups with no pending range, and store their resolved starts.
-    idle = led.groups_without_pending(ledger, mine)
-    starts = offs.current_offsets(subs.join(idle, "group_id", "left_semi"), offsets, bounds,
-                                  "partition_earliest")
-    new = led.split_backlog(starts, bounds, min_size, max_size)
-    ledger = led.append_ranges(ledger, new)
-    offsets = offs.upsert_offsets(offsets, starts)
-
-    # 3. Claim each group's next batch and store the claim.
-    batch = led.next_ranges(_restrict(ledger, mine), limit)
-    ledger = led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT)
-    store.write(offsets=offsets, ledger=ledger)
+    if stuck:
+        ledger = led.recover_ledger(ledger, bounds, ledger.select("group_id").where(
+            F.col("group_id").isin(stuck)))
+
+    # 2. Refill groups with no pending range, and store their resolved starts with the repaired ledger.
+    if stuck or idle:
+        if idle:
+            starts = offs.current_offsets(subs.where(F.col("group_id").isin(idle)), offsets, bounds,
+                                          "partition_earliest")
+            ledger = led.append_ranges(ledger, led.split_backlog(starts, bounds, min_size, max_size))
+            offsets = offs.upsert_offsets(offsets, starts)
+        store.write(offsets=offsets, ledger=ledger)
+        offsets, ledger = store.offsets(), store.ledger()
+
+    # 3. Claim each group's next batch and store the claim. After the repair above, the
+    # group's in-flight rows are exactly the claimed batch, read back from the stored version.
+    batch = led.next_ranges(ledger.where(in_mine), limit)
+    store.write(ledger=led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT))
     if fail_after == "claim":
         raise RuntimeError("stopped after claim")
 
     offsets, ledger = store.offsets(), store.ledger()
-    rows = [r.asDict() for r in batch.select(*RK).collect()]
+    claimed = ledger.where(in_mine & (F.col("status") == IN_FLIGHT)).select(*RK).distinct()
+    rows = [r.asDict() for r in claimed.collect()]
     if not rows:
         return IncrementResult(spark.createDataFrame([], "group_id string, topic string, partition int, "
                                                          "from_offset bigint, until_offset bigint, records bigint"),
@@ -138,7 +166,7 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
     scan = log.select(*COORD, "key", "value")
     if envelope is not None:
         scan = scan.where(envelope)
-    hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"))
+    hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"), known_rows=len(rows))
     records = decode_records(hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value"))
     records = records.dropDuplicates(GCOORD)
     out = transform(records) if transform is not None else records
@@ -169,8 +197,10 @@ def drain(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions:
 
     The loop stops at the first increment whose refill and pending ranges give
     no batch for any group. ``max_increments`` is a safety stop that raises
-    rather than returning a partial result.
+    rather than returning a partial result. The log does not change while
+    draining, so its bounds are computed once and stored.
     """
+    bounds = materialize(bounds)
     n = 0
     while True:
         res = run_increment(spark, log, bounds, subscriptions, store, out_path, groups=groups,

@@ -20,7 +20,7 @@ from ledgerflow.plans import ingest
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.state import StateStore
 from ledgerflow.schemas import COORD, GTP, LEDGER_SCHEMA, PENDING, RK, TP
-from ledgerflow.session import new_run_dir
+from ledgerflow.session import materialize, new_run_dir
 
 INGEST_GROUP = "billing-sync"
 
@@ -70,7 +70,7 @@ def _increment(spark: SparkSession, base_dir: str, groups: list[str] | None, nam
     t = Inputs(spark, base_dir)
     store = seeded_store(spark, t, name)
     out = new_run_dir(spark, f"{name}-out")
-    res = ingest.run_increment(spark, t.log, t.bounds, t.subscriptions, store, out, groups=groups)
+    res = ingest.run_increment(spark, t.log, materialize(t.bounds), t.subscriptions, store, out, groups=groups)
     return res.batch
 
 

@@ -52,3 +52,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path under the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+
+    Used for small results that several steps reuse (such as partition bounds),
+    so each step reads the stored copy instead of recomputing it from the log.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
