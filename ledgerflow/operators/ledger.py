@@ -180,26 +180,31 @@ def ledger_status_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_overlaps(ledger: DataFrame, width: int = 1 << 10) -> DataFrame:
+def ledger_overlaps(ledger: DataFrame) -> DataFrame:
     """Pairs of distinct ranges of the same group and partition sharing offsets.
 
-    Each range is listed under every offset bucket it touches, and a pair is
-    emitted only in the bucket where its overlap starts, so work grows with the
-    ranges per bucket and the number of overlapping pairs, not with all pairs
-    of a partition.
+    With ``a`` the range ordered first, the pair overlaps exactly when ``b``
+    starts inside ``a``. So ``a`` is listed under each offset bucket it
+    touches and ``b`` under the bucket of its start only, which emits each pair
+    once. The bucket width covers the longest range, so ``a`` is listed at most
+    twice and work grows with the ranges per bucket and the overlapping pairs,
+    not with all pairs of a partition.
     """
+    from ledgerflow.operators.log import bucket_width_for
     r = ledger.where(F.col("from_offset") < F.col("until_offset")).select(*RK).distinct()
-    rb = r.withColumn("_lf_b", F.explode(F.sequence(bucket_of("from_offset", width),
-                                                     bucket_of(F.col("until_offset") - 1, width))))
-    a = rb.select(*GTP, "_lf_b", F.col("from_offset").alias("from_a"), F.col("until_offset").alias("until_a"))
-    b = rb.select(*GTP, "_lf_b", F.col("from_offset").alias("from_b"), F.col("until_offset").alias("until_b"))
+    span = r.agg(F.max(F.col("until_offset") - F.col("from_offset"))).first()[0] or 0
+    width = bucket_width_for(span)
+    a = r.select(*GTP, F.col("from_offset").alias("from_a"), F.col("until_offset").alias("until_a"),
+                 F.explode(F.sequence(bucket_of("from_offset", width),
+                                      bucket_of(F.col("until_offset") - 1, width))).alias("_lf_b"))
+    b = r.select(*GTP, F.col("from_offset").alias("from_b"), F.col("until_offset").alias("until_b"),
+                 bucket_of("from_offset", width).alias("_lf_b"))
     j = a.join(b, GTP + ["_lf_b"])
     first = (F.col("from_a") < F.col("from_b")) | (
         (F.col("from_a") == F.col("from_b")) & (F.col("until_a") < F.col("until_b")))
-    start = F.greatest("from_a", "from_b")
-    end = F.least("until_a", "until_b")
-    j = j.where(first & (start < end) & (bucket_of(start, width) == F.col("_lf_b")))
-    return j.select(*GTP, "from_a", "until_a", "from_b", "until_b", (end - start).alias("overlap"))
+    j = j.where(first & (F.col("from_b") < F.col("until_a")))
+    overlap = F.least("until_a", "until_b") - F.col("from_b")
+    return j.select(*GTP, "from_a", "until_a", "from_b", "until_b", overlap.alias("overlap"))
 
 
 def ledger_coverage(ledger: DataFrame, width: int = 1 << 20) -> DataFrame:

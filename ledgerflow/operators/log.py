@@ -55,17 +55,30 @@ def end_offsets(log: DataFrame, partitions: DataFrame | None = None) -> DataFram
     return log.groupBy(*TP).agg((F.max("offset") + 1).alias("end_offset"))
 
 
+def bucket_width_for(max_span: int, floor: int = RANGE_BUCKET) -> int:
+    """The smallest power of two at least ``max_span`` and ``floor``: a range then touches at most two buckets."""
+    w = floor
+    while w < max_span:
+        w <<= 1
+    return w
+
+
 def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROADCAST_RANGES,
-               width: int = RANGE_BUCKET, known_rows: int | None = None) -> DataFrame:
+               width: int | None = None, known_rows: int | None = None) -> DataFrame:
     """Pair each log row with every range ``[from_offset, until_offset)`` of its partition holding it.
 
     ``ranges`` carries ``topic, partition, from_offset, until_offset`` and any
-    other columns. Empty or inverted ranges select nothing. When the ranges
-    are few (counted first), they are broadcast and the log is filtered in
-    place without a shuffle. Otherwise both sides are split into offset buckets
-    and joined on (topic, partition, bucket), which bounds the rows per join key
-    even when one partition holds much of the log. ``known_rows`` skips the
-    count when the caller already knows how many ranges there are.
+    other columns. Empty or inverted ranges select nothing. Both sides are keyed
+    by (topic, partition, offset bucket), with the bucket width the smallest
+    power of two (at least ``RANGE_BUCKET``) covering the longest range, so
+    each range is listed under at most two buckets and a log row meets only the
+    ranges of its own bucket, not every range of its partition. One small
+    aggregate over the ranges gives their number and longest span. When the
+    listed ranges number at most ``broadcast_rows``, they are broadcast and the
+    log is joined where it is read, without a shuffle; otherwise both sides are
+    shuffled on the bucket key, which also spreads a partition holding much of
+    the log over many tasks. Callers that know the number of ranges and a
+    covering ``width`` pass both and skip the aggregate.
     """
     r = ranges.where(F.col("from_offset") < F.col("until_offset"))
     r_cols = [c for c in r.columns if c not in TP]
@@ -73,13 +86,19 @@ def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROAD
     clash = set(r_cols) & set(l_cols)
     if clash:
         raise ValueError(f"range and log columns overlap: {sorted(clash)}")
+    if width is not None and known_rows is not None:
+        n, w = known_rows, width
+    else:
+        stats = r.agg(F.count(F.lit(1)).alias("n"),
+                      F.max(F.col("until_offset") - F.col("from_offset")).alias("span")).first()
+        n = stats["n"]
+        w = width if width is not None else bucket_width_for(stats["span"] or 0)
     inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
-    n = known_rows if known_rows is not None else r.count()
-    if n <= broadcast_rows:
-        return log.join(F.broadcast(r), TP).where(inside)
-    rb = r.withColumn("_lf_b", F.explode(F.sequence(bucket_of("from_offset", width),
-                                                     bucket_of(F.col("until_offset") - 1, width))))
-    lb = log.withColumn("_lf_b", bucket_of("offset", width))
+    rb = r.withColumn("_lf_b", F.explode(F.sequence(bucket_of("from_offset", w),
+                                                     bucket_of(F.col("until_offset") - 1, w))))
+    if n * 2 <= broadcast_rows:
+        rb = F.broadcast(rb)
+    lb = log.withColumn("_lf_b", bucket_of("offset", w))
     return lb.join(rb, TP + ["_lf_b"]).where(inside).drop("_lf_b")
 
 

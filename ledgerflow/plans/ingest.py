@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as led
 from ledgerflow.operators import offsets as offs
-from ledgerflow.operators.log import decode_records, offset_envelope_filter, range_join
+from ledgerflow.operators.log import bucket_width_for, decode_records, offset_envelope_filter, range_join
 from ledgerflow.plans.state import StateStore
 from ledgerflow.schemas import COORD, DECODED_SCHEMA, DONE, GCOORD, GTP, IN_FLIGHT, PENDING, RK, TP
 from ledgerflow.session import materialize
@@ -166,7 +166,8 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
     scan = log.select(*COORD, "key", "value")
     if envelope is not None:
         scan = scan.where(envelope)
-    hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"), known_rows=len(rows))
+    width = bucket_width_for(max(r["until_offset"] - r["from_offset"] for r in rows))
+    hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"), width=width, known_rows=len(rows))
     records = decode_records(hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value"))
     records = records.dropDuplicates(GCOORD)
     out = transform(records) if transform is not None else records
