@@ -24,8 +24,7 @@ def _n(c) -> F.Column:
 
 def tombstone_counts(log: DataFrame) -> DataFrame:
     """Per partition: records, tombstones (null value), null keys and keyed tombstones."""
-    d = distinct_records(log, "key", "value").select(
-        *COORD, F.col("key").isNull().alias("nk"), F.col("value").isNull().alias("nv"))
+    d = log.select(*COORD, F.col("key").isNull().alias("nk"), F.col("value").isNull().alias("nv")).distinct()
     return d.groupBy(*TP).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("nv"), 1)).alias("tombstones"),
@@ -37,7 +36,7 @@ def tombstone_counts(log: DataFrame) -> DataFrame:
 def record_size_stats(log: DataFrame) -> DataFrame:
     """Per topic: records, key and value bytes, largest and mean value size, records with headers."""
     d = log.select(*COORD, byte_length("key").alias("kb"), byte_length("value").alias("vb"),
-                   (F.coalesce(F.size("headers"), F.lit(-1)) > 0).alias("h")).dropDuplicates(COORD)
+                   (F.coalesce(F.size("headers"), F.lit(-1)) > 0).alias("h")).distinct()
     return d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         _n(F.sum("kb")).alias("key_bytes"),
@@ -55,7 +54,7 @@ def hourly_throughput(log: DataFrame) -> DataFrame:
     session time zone.
     """
     d = log.where(F.col("timestamp").isNotNull()).select(
-        *COORD, "timestamp", byte_length("value").alias("vb")).dropDuplicates(COORD)
+        *COORD, "timestamp", byte_length("value").alias("vb")).distinct()
     hour = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * F.lit(3600))
     return d.groupBy("topic", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -84,7 +83,7 @@ def invalid_utf8_records(log: DataFrame) -> DataFrame:
     bad_v = F.coalesce(~is_valid_utf8_bytes("value"), F.lit(False))
     d = log.select(*COORD, bad_k.alias("bad_key"), bad_v.alias("bad_value")).where(
         F.col("bad_key") | F.col("bad_value"))
-    return d.dropDuplicates(COORD)
+    return d.distinct()
 
 
 def payload_parse_failures(log: DataFrame) -> DataFrame:
@@ -93,13 +92,13 @@ def payload_parse_failures(log: DataFrame) -> DataFrame:
     reason = (F.when(~is_valid_utf8_bytes(v), F.lit("invalid_utf8"))
               .when(~json_object_k(decode_utf8(v))["is_object"], F.lit("not_json_object")))
     d = log.where(v.isNotNull()).select(*COORD, reason.alias("reason"), byte_length(v).alias("value_bytes"))
-    return d.where(F.col("reason").isNotNull()).dropDuplicates(COORD)
+    return d.where(F.col("reason").isNotNull()).distinct()
 
 
 def payload_k_sums(log: DataFrame) -> DataFrame:
     """Per topic: records, those whose payload object carries an integer ``k``, and its sum, min and max."""
-    d = distinct_records(log, "value").select(
-        "topic", json_object_k(decode_utf8("value"))["k"].alias("k"))
+    # k is a function of the value, so copies give equal rows and only (coordinate, k) is shuffled.
+    d = log.select(*COORD, json_object_k(decode_utf8("value"))["k"].alias("k")).distinct()
     return d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("k").alias("k_records"),
@@ -130,13 +129,15 @@ def hot_keys(log: DataFrame, n: int = 5) -> DataFrame:
     """Each topic's ``n`` most frequent non-null keys by distinct records, ties by key bytes.
 
     Counting is a map-side-combined aggregate, so a key holding a third of the
-    log adds one partial row per task, not one task's worth of rows.
+    log adds one partial row per task, not one task's worth of rows. The
+    per-topic limit runs in each task before the shuffle (window group limit).
+    Null keys sort after all others and are dropped after ranking, so the
+    topic totals and the ranking share one aggregate of the log.
     """
     kc = key_counts(log)
     totals = kc.groupBy("topic").agg(F.sum("records").alias("_total"))
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key"))
-    top = (kc.where(F.col("key").isNotNull()).withColumn("rank", F.row_number().over(w))
-           .where(F.col("rank") <= n))
+    w = Window.partitionBy("topic").orderBy(F.col("key").isNull(), F.col("records").desc(), F.col("key"))
+    top = kc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).where(F.col("key").isNotNull())
     return top.join(totals, "topic").select(
         "topic", F.col("rank").cast("int"), "key", "records",
         (F.col("records") / F.col("_total")).alias("share"))
@@ -154,7 +155,7 @@ def approx_value_size_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataF
     of the exact rank.
     """
     d = log.where(F.col("value").isNotNull()).select(
-        *COORD, byte_length("value").alias("vb")).dropDuplicates(COORD)
+        *COORD, byte_length("value").alias("vb")).distinct()
     q = F.percentile_approx("vb", [0.5, 0.9, 0.99], accuracy)
     return d.groupBy("topic").agg(q.alias("q")).select(
         "topic", F.col("q")[0].cast("bigint").alias("p50"),

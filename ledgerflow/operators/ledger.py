@@ -46,7 +46,7 @@ def split_backlog(starts: DataFrame, bounds: DataFrame, min_size: int = DEFAULT_
 
 def append_ranges(ledger: DataFrame, ranges: DataFrame, status: int = PENDING) -> DataFrame:
     """Add ranges whose range key the ledger does not hold, in any status, with ``status``."""
-    new = ranges.select(*RK).dropDuplicates(RK).join(ledger.select(*RK), RK, "left_anti")
+    new = ranges.select(*RK).distinct().join(ledger.select(*RK), RK, "left_anti")
     return ledger_rows(ledger).unionByName(new.withColumn("status", F.lit(status)))
 
 
@@ -239,8 +239,7 @@ def next_batch_sizes(ledger: DataFrame, log: DataFrame, limit: int = DEFAULT_LIM
     from ledgerflow.operators.log import range_join
     from ledgerflow.functions.text import byte_length
     batch = next_ranges(ledger, limit)
-    recs = log.select(*TP, "offset", F.coalesce(byte_length("value"), F.lit(0)).alias("_lf_vb")).dropDuplicates(
-        TP + ["offset"])
+    recs = log.select(*TP, "offset", F.coalesce(byte_length("value"), F.lit(0)).alias("_lf_vb")).distinct()
     per_range = range_join(recs, batch.select(*RK)).groupBy(*RK).agg(
         F.count(F.lit(1)).alias("records"), F.sum("_lf_vb").alias("value_bytes"))
     b = batch.join(per_range, RK, "left")

@@ -21,11 +21,14 @@ BROADCAST_RANGES = 200_000
 def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
     """One row per record coordinate, keeping only ``columns`` besides the coordinate.
 
-    Copies of a coordinate are identical in every column, so any copy will do.
-    Project before deduplicating so that only the needed columns are shuffled.
+    Copies of a coordinate are identical in every column, so a distinct over
+    the projected columns keeps one row per coordinate. Projecting first means
+    only the needed columns are shuffled, and a distinct runs as a hash
+    aggregate (variable-width values are grouping keys, not buffers), where
+    keeping the first copy per coordinate would sort the whole log.
     """
     cols = list(dict.fromkeys(COORD + list(columns)))
-    return log.select(*cols).dropDuplicates(COORD)
+    return log.select(*cols).distinct()
 
 
 def list_partitions(log: DataFrame, topics: DataFrame | None = None) -> DataFrame:

@@ -295,8 +295,7 @@ def lag_forecast(log: DataFrame, offsets: DataFrame, commits: DataFrame, bounds:
     point is a policy decision, not history.
     """
     secs = F.unix_micros("timestamp") / F.lit(1e6)
-    recs = log.where(F.col("timestamp").isNotNull()).select(*TP, "offset", secs.alias("_lf_t")).dropDuplicates(
-        TP + ["offset"])
+    recs = log.where(F.col("timestamp").isNotNull()).select(*TP, "offset", secs.alias("_lf_t")).distinct()
     produce = recs.groupBy(*TP).agg(
         F.greatest(F.coalesce(F.regr_slope("offset", "_lf_t"), F.lit(0.0)) * 3600, F.lit(0.0)).alias(
             "produce_per_hour"))

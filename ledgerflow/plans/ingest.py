@@ -169,7 +169,7 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
     width = bucket_width_for(max(r["until_offset"] - r["from_offset"] for r in rows))
     hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"), width=width, known_rows=len(rows))
     records = decode_records(hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value"))
-    records = records.dropDuplicates(GCOORD)
+    records = records.distinct()
     out = transform(records) if transform is not None else records
     write_once(spark, out, out_path, prune=envelope, groups=sorted({r["group_id"] for r in rows}))
     if fail_after == "write":

@@ -48,7 +48,7 @@ def start_ingest_stream(spark: SparkSession, log_stream: DataFrame, subscription
         batch = batch.persist()
         try:
             recs = decode_records(batch).withColumn("group_id", F.lit(group_id)).select(
-                "group_id", *COORD, "key", "value").dropDuplicates(GCOORD)
+                "group_id", *COORD, "key", "value").distinct()
             out = transform(recs) if transform is not None else recs
             ingest.write_once(spark, out, out_path, groups=[group_id])
             progress = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("until_offset"))
