@@ -111,17 +111,27 @@ def _with_earliest(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
     return ledger_rows(ledger).join(bounds.select(*TP, "earliest_offset"), TP, "left")
 
 
-def expire_ranges(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Remove ranges wholly below the partition's earliest offset, whatever their status."""
+def _for_group(group_id: str | None) -> F.Column:
+    return F.lit(True) if group_id is None else (F.col("group_id") == F.lit(group_id))
+
+
+def expire_ranges(ledger: DataFrame, bounds: DataFrame, group_id: str | None = None) -> DataFrame:
+    """Remove ranges wholly below the partition's earliest offset, whatever their status.
+
+    With ``group_id`` only that group's rows are considered; rows of
+    partitions without bounds are kept.
+    """
     j = _with_earliest(ledger, bounds)
-    lost = F.col("earliest_offset").isNotNull() & (F.col("until_offset") <= F.col("earliest_offset"))
+    lost = (_for_group(group_id) & F.col("earliest_offset").isNotNull()
+            & (F.col("until_offset") <= F.col("earliest_offset")))
     return j.where(~lost).select(*LEDGER_COLUMNS)
 
 
-def trim_ranges(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Expire, then raise starts below the earliest offset to it."""
-    j = _with_earliest(expire_ranges(ledger, bounds), bounds)
-    return j.withColumn("from_offset", F.greatest("from_offset", "earliest_offset")).select(*LEDGER_COLUMNS)
+def trim_ranges(ledger: DataFrame, bounds: DataFrame, group_id: str | None = None) -> DataFrame:
+    """Expire, then raise starts below the earliest offset to it (for ``group_id`` only, when given)."""
+    j = _with_earliest(expire_ranges(ledger, bounds, group_id), bounds)
+    raised = F.when(_for_group(group_id), F.greatest("from_offset", "earliest_offset")).otherwise(F.col("from_offset"))
+    return j.withColumn("from_offset", raised).select(*LEDGER_COLUMNS)
 
 
 def recover_ledger(ledger: DataFrame, bounds: DataFrame, groups: DataFrame | None = None) -> DataFrame:

@@ -47,12 +47,19 @@ def log_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def earliest_offsets(log: DataFrame) -> DataFrame:
-    return log.groupBy(*TP).agg(F.min("offset").alias("earliest_offset"))
+def _only_topics(log: DataFrame, topics: list[str] | None) -> DataFrame:
+    # A literal list reaches the parquet scan as a pushed filter (and prunes topic folders).
+    return log if topics is None else log.where(F.col("topic").isin(topics))
 
 
-def end_offsets(log: DataFrame, partitions: DataFrame | None = None) -> DataFrame:
-    """End of the log per partition; restricted to ``partitions`` (topic, partition) when given."""
+def earliest_offsets(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
+    """Oldest retained offset per partition, for all topics or the named ones."""
+    return _only_topics(log, topics).groupBy(*TP).agg(F.min("offset").alias("earliest_offset"))
+
+
+def end_offsets(log: DataFrame, partitions: DataFrame | None = None, topics: list[str] | None = None) -> DataFrame:
+    """End of the log per partition; restricted to ``partitions`` (topic, partition) or ``topics`` when given."""
+    log = _only_topics(log, topics)
     if partitions is not None:
         log = log.join(partitions.select(*TP).distinct(), TP, "left_semi")
     return log.groupBy(*TP).agg((F.max("offset") + 1).alias("end_offset"))
