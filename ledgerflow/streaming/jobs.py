@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import changelog as cl
 from ledgerflow.operators import offsets as offs
-from ledgerflow.operators.log import decode_records
+from ledgerflow.operators.log import decode_records, offset_envelope_filter
 from ledgerflow.plans import changelog_jobs, ingest
 from ledgerflow.plans.state import StateStore
-from ledgerflow.schemas import COORD, GCOORD, GTP
+from ledgerflow.schemas import COORD
 
 
 def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
@@ -50,11 +50,16 @@ def start_ingest_stream(spark: SparkSession, log_stream: DataFrame, subscription
             recs = decode_records(batch).withColumn("group_id", F.lit(group_id)).select(
                 "group_id", *COORD, "key", "value").distinct()
             out = transform(recs) if transform is not None else recs
-            ingest.write_once(spark, out, out_path, groups=[group_id])
-            progress = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("until_offset"))
-            progress = progress.select(F.lit(group_id).alias("group_id"), "topic", "partition", "until_offset")
-            if progress.limit(1).count():
-                store.write(offsets=offs.commit_offsets(store.offsets(), progress.select(*GTP, "until_offset")))
+            # One row per partition in the batch: its offset envelope, which bounds the stored
+            # rows the sink reads, and its progress, reported as the largest offset + 1.
+            env = [r.asDict() for r in batch.groupBy("topic", "partition").agg(
+                F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")).collect()]
+            if not env:
+                return
+            ingest.write_once(spark, out, out_path, groups=[group_id], prune=offset_envelope_filter(env))
+            progress = spark.createDataFrame([(group_id, r["topic"], r["partition"], r["until_offset"]) for r in env],
+                                             "group_id string, topic string, partition int, until_offset bigint")
+            store.write(offsets=offs.commit_offsets(store.offsets(), progress))
         finally:
             batch.unpersist()
 
