@@ -134,20 +134,23 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
         ledger = led.recover_ledger(ledger, bounds, ledger.select("group_id").where(
             F.col("group_id").isin(stuck)))
 
-    # 2. Refill groups with no pending range, and store their resolved starts with the repaired ledger.
-    if stuck or idle:
-        if idle:
-            starts = offs.current_offsets(subs.where(F.col("group_id").isin(idle)), offsets, bounds,
-                                          "partition_earliest")
-            ledger = led.append_ranges(ledger, led.split_backlog(starts, bounds, min_size, max_size))
-            offsets = offs.upsert_offsets(offsets, starts)
-        store.write(offsets=offsets, ledger=ledger)
-        offsets, ledger = store.offsets(), store.ledger()
-
-    # 3. Claim each group's next batch and store the claim. After the repair above, the
-    # group's in-flight rows are exactly the claimed batch, read back from the stored version.
+    # 2. Refill groups with no pending range, and keep their resolved starts with the offsets.
+    changed = bool(stuck)
+    if idle:
+        starts = offs.current_offsets(subs.where(F.col("group_id").isin(idle)), offsets, bounds,
+                                      "partition_earliest")
+        ledger = led.append_ranges(ledger, led.split_backlog(starts, bounds, min_size, max_size))
+        offsets = offs.upsert_offsets(offsets, starts)
+        changed = True
+
+    # 3. Claim each group's next batch, and store repair, refill and claim as one version. The
+    # changed ledger feeds both the pick and the status change, so it is cached for the write.
+    if changed:
+        ledger = ledger.persist()
     batch = led.next_ranges(ledger.where(in_mine), limit)
-    store.write(ledger=led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT))
+    store.write(offsets=offsets, ledger=led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT))
+    if changed:
+        ledger.unpersist()
     if fail_after == "claim":
         raise RuntimeError("stopped after claim")
 

@@ -53,10 +53,14 @@ class StateStore:
         return f"{self.root}/v{version:08d}/{name}"
 
     def latest(self, name: str) -> str | None:
-        """Path of table ``name`` in the newest committed version holding it."""
-        for n in reversed(self.committed_versions()):
+        """Path of table ``name`` in the newest committed version holding it.
+
+        Versions are checked newest first, so a read costs a few file-system
+        lookups however many versions the store holds.
+        """
+        for n in reversed(self._all_versions()):
             p = self._table_path(n, name)
-            if path_exists(self.spark, p):
+            if path_exists(self.spark, f"{self.root}/v{n:08d}/{MARKER}") and path_exists(self.spark, p):
                 return p
         return None
 
