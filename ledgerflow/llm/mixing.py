@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import saved
+from ledgerflow.llm.storage import join_listed, saved
 
 #: Documents of a source that are settled together, and how many of them, of all sizes, stay open for the last block.
 BLOCK = 5_000
@@ -38,16 +38,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, mo
     own words; what is cut off is shared out again by weight.
     """
     table = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    table = table.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), (place % len(weights) + 1).cast("int")))
+    table = table.withColumn("place", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    table = table.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), F.expr(f"int(place % {len(weights)} + 1)")))
     table = table.withColumn("cap", F.col("source_size") * most).withColumn("level", F.col("cap") / F.col("weight"))
     # Sources reach their caps in order of level; the common level is the first that the remaining sources can hold.
-    order = Window.orderBy("level", F.asc_nulls_last("source"))
+    order = Window.orderBy("level", "place")
     table = (table.withColumn("full", F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
              .withColumn("open", F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
              .withColumn("total", F.sum("source_size").over(Window.partitionBy()) * float(budget))
              .withColumn("even", (F.col("total") - F.col("full")) / F.col("open")))
-    common = F.min(F.when(F.col("even") <= F.col("level"), F.col("even"))).over(Window.partitionBy())
+    fits = F.when(F.col("even") <= F.col("level"), F.struct("level", "place", "even"))
+    common = F.min(fits).over(Window.partitionBy())["even"]
     return table.select("source", "source_size", "n_docs",
                         F.least("cap", F.col("weight") * F.coalesce(common, F.lit(float("inf")))).alias("target"))
 
@@ -141,7 +142,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
 
 
 def take(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The mixed corpus itself: every document as many times as the mix takes it."""
-    times = mix(docs, key=key, **options).select(F.col(key).alias("_key"), "times").filter("times > 0").groupBy("_key").agg(F.max("times").alias("_times"))
-    return (docs.join(times, docs[key] == times["_key"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """The mixed corpus itself: every document as many times as the mix takes it.
+
+    Rows with equal keys are taken equally often, as often as the most wanted of them.
+    """
+    times = saved(mix(docs, key=key, **options).groupBy(F.col(key).alias("_key")).agg(F.max("times").cast("int").alias("_times"))
+                  .filter("_times > 0"), "mix-times")
+    return (join_listed(docs, times, docs[key].eqNullSafe(times["_key"]))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns]))

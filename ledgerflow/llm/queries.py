@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import context_tree, licences, lines, mixing, pieces, quality, set_join, simhash
+from ledgerflow.llm import (context_tree, licences, lines, mixing, packing, pieces, quality, repeats, set_join,
+                            simhash)
 from ledgerflow.sources.tables import read_table
 
 
@@ -65,3 +66,16 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of each document's shingle set and the group of near duplicates it belongs to."""
     return set_join.duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of each document that later copies of 100-byte strings cover, and the checksum of the rest."""
+    left = repeats.remove_copies(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences; one row per piece."""
+    return packing.pack(read_table(spark, base_dir, "documents"), packing.read_tokenizer())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.session import new_run_dir
@@ -23,7 +23,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 FEW_ROWS = 1_000_000
 
 
-def join_listed(docs: DataFrame, listed: DataFrame, on: str, how: str = "inner", rows: int | None = None) -> DataFrame:
+def join_listed(docs: DataFrame, listed: DataFrame, on: str | Column, how: str = "inner", rows: int | None = None) -> DataFrame:
     """Join documents with a stored list of some of them.
 
     A list of at most ``FEW_ROWS`` rows (``rows``, if its rows hold lists
