@@ -10,6 +10,7 @@ documents are open. Only those few are then settled by rounding.
 
 from __future__ import annotations
 
+import bisect
 import random
 from collections.abc import Sequence
 
@@ -83,15 +84,19 @@ def fly(chance: list[float], size: list[float], rng: random.Random, apart: Seque
 
 
 def land(chance: list[float], size: list[float], expected: float) -> None:
-    """Round the open chances, then exchange documents, largest first, until the words come near ``expected``."""
+    """Round the open chances, then change one or two documents at a time until the words come near ``expected``."""
     for i, p in enumerate(chance):
         chance[i] = float(round(p))
-    missing = expected - sum(p * s for p, s in zip(chance, size))
-    for i in sorted(range(len(size)), key=lambda i: -size[i]):
-        change = size[i] if chance[i] == 0 else -size[i]
-        if abs(missing - change) < abs(missing):
-            chance[i] = 1 - chance[i]
-            missing -= change
+    for _ in range(10):
+        missing = expected - sum(p * s for p, s in zip(chance, size))
+        changes = sorted([(-s if p else s, i) for i, (p, s) in enumerate(zip(chance, size))] + [(0.0, -1)])
+        best = min(((abs(missing - a - b), i, j) for a, i in changes
+                    for b, j in changes[max(0, (k := bisect.bisect(changes, (missing - a,))) - 1):k + 2] if i != j), default=(missing,))
+        if best[0] >= abs(missing):
+            break
+        for i in best[1:]:
+            if i >= 0:
+                chance[i] = 1 - chance[i]
 
 
 def _settle(rows: DataFrame, blocks, last: bool) -> DataFrame:
