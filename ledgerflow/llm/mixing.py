@@ -90,11 +90,15 @@ def land(chance: list[float], size: list[float], expected: float) -> None:
     for _ in range(10):
         missing = expected - sum(p * s for p, s in zip(chance, size))
         changes = sorted([(-s if p else s, i) for i, (p, s) in enumerate(zip(chance, size))] + [(0.0, -1)])
-        best = min(((abs(missing - a - b), i, j) for a, i in changes
-                    for b, j in changes[max(0, (k := bisect.bisect(changes, (missing - a,))) - 1):k + 2] if i != j), default=(missing,))
-        if best[0] >= abs(missing):
+        best, pair = abs(missing), ()
+        for change, i in changes:
+            at = bisect.bisect(changes, (missing - change,))
+            for other, j in changes[max(0, at - 1):at + 2]:
+                if i != j and abs(missing - change - other) < best:
+                    best, pair = abs(missing - change - other), (i, j)
+        if not pair:
             break
-        for i in best[1:]:
+        for i in pair:
             if i >= 0:
                 chance[i] = 1 - chance[i]
 
