@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import lines, mixing, packing, quality, set_join
-from ledgerflow.llm.storage import join_listed, saved
+from ledgerflow.llm.storage import saved
 from ledgerflow.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -40,7 +40,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     others = saved(set_join.duplicate_groups(docs).filter("component_id <> doc_id").select("doc_id"), "near-duplicates")
-    return join_listed(docs, others, "doc_id", "left_anti")
+    return docs.join(others, "doc_id", "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -150,6 +150,29 @@ def found(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
+class Known:
+    """Numbers remembered by hash; forgets all of them when they become more than ``limit``."""
+
+    def __init__(self, limit: int = 1_000_000):
+        self.limit, self.hashes, self.values = limit, np.zeros(0, np.uint64), None
+
+    def get(self, hashes: np.ndarray, make) -> np.ndarray:
+        """The value of each distinct hash; ``make`` gives those of the unknown ones from their indices."""
+        at = found(self.hashes, hashes)
+        new = np.flatnonzero(at < 0)
+        made = make(new)
+        out = np.empty(len(hashes), made.dtype)
+        out[new] = made
+        if self.values is not None:
+            out[at >= 0] = self.values[at[at >= 0]]
+        if self.values is None or len(self.hashes) + len(new) > self.limit:
+            self.hashes, self.values = self.hashes[:0], made[:0]
+        order = np.argsort(hashes[new])
+        place = np.searchsorted(self.hashes, hashes[new][order])
+        self.hashes, self.values = np.insert(self.hashes, place, hashes[new][order]), np.insert(self.values, place, made[order])
+        return out
+
+
 def strings(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
     """The given stretches of bytes as an Arrow array of strings."""
     size = end - begin

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import Hasher, Texts, chunks, mix, ramp, strings
-from ledgerflow.llm.storage import join_listed, saved
+from ledgerflow.llm.storage import saved
 
 #: A chunk ends after one line in so many.
 LINES_PER_CHUNK = 4
@@ -70,10 +70,6 @@ def _listed(batch: pa.RecordBatch, c: _Chunks) -> tuple[np.ndarray, np.ndarray]:
     return at[ok], np.flatnonzero(ok)
 
 
-def _items(listed: DataFrame) -> int:
-    return listed.agg(F.coalesce(F.sum(F.size("listed")), F.lit(0))).first()[0]
-
-
 def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every later copy of a multi-line chunk: (key, listed), its chunks by place and hash.
 
@@ -85,7 +81,7 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     places = saved(plain.mapInArrow(_occurrences, f"key {kind}, place long, hash long"), "chunks")
     first = places.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     again = places.join(first, "hash").withColumn("is_first", F.struct("key", "place") == F.col("first"))
-    listed = saved(again.groupBy("key").agg(F.collect_set(F.struct("place", "hash", "is_first")).alias("listed")), "listed")
+    listed = again.groupBy("key").agg(F.collect_set(F.struct("place", "hash", "is_first")).alias("listed"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -98,7 +94,7 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 "is_first": batch.column("listed").flatten().field(2).take(pa.array(item)),
                 "passage": strings(texts.bytes, c.begin[at], c.end[at]).cast(pa.string())})
 
-    passages = saved(join_listed(plain, listed, "key", rows=_items(listed)).select("key", "text", "listed").mapInArrow(
+    passages = saved(plain.join(listed, "key").select("key", "text", "listed").mapInArrow(
         cut_out, f"key {kind}, place long, hash long, is_first boolean, passage string"), "passages")
     originals = passages.filter("is_first").select("hash", F.col("passage").alias("original")).distinct()
     equal = passages.filter("not is_first").join(originals, "hash").filter("passage = original")
@@ -132,4 +128,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     names = docs.columns
     listed = repeated_chunks(docs, key, text).withColumnRenamed("key", "_key")
     schema = docs.withColumns({text: F.col(text).cast("string"), "_lines": F.lit(0).cast("long"), "_removed": F.lit(0).cast("long")}).schema
-    return join_listed(docs, listed, docs[key] == listed["_key"], "left", _items(listed)).drop("_key").mapInArrow(remove, schema)
+    return docs.join(listed, docs[key] == listed["_key"], "left").drop("_key").mapInArrow(remove, schema)

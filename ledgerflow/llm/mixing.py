@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import join_listed, saved
+from ledgerflow.llm.storage import saved
 
 #: Documents of a source that are settled together, and how many of them, of all sizes, stay open for the last block.
 BLOCK = 5_000
@@ -157,5 +157,5 @@ def take(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """
     times = saved(mix(docs, key=key, **options).groupBy(F.col(key).alias("_key")).agg(F.max("times").cast("int").alias("_times"))
                   .filter("_times > 0"), "mix-times")
-    return (join_listed(docs, times, docs[key].eqNullSafe(times["_key"]))
+    return (docs.join(times, docs[key].eqNullSafe(times["_key"]))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns]))

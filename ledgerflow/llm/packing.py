@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import Hasher, Texts, chunks, distinct, ramp, strings, words
+from ledgerflow.llm.arrays import Hasher, Known, Texts, chunks, distinct, ramp, strings, words
 
 WINDOW = 2048
 END_ID = 1
@@ -28,8 +28,9 @@ SHARD_DOCUMENTS = 1_500
 #: Terms of the opening text that are looked up, and the usual BM25 constants.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
-#: Distinct words encoded at once.
-_ENCODED = 5_000
+#: Distinct words encoded together, and what stands between them.
+TOGETHER = 100
+BORDER = "|"
 
 
 class Encoder:
@@ -42,33 +43,47 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.border, self.mark = next(iter(special.items())) if special else (None, None)
-
-    def _words(self, items: list[str]) -> list[np.ndarray]:
-        """Ids of each word. Words are encoded together, with a special token between them."""
-        out: list[np.ndarray] = []
-        for i in range(0, len(items), _ENCODED):
-            part = items[i:i + _ENCODED]
-            if self.mark is None or any("<" in w and self.mark.content in w for w in part):
-                out += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(part, add_special_tokens=False)]
-            else:
-                ids = np.array(self.tokenizer.encode(f" {self.mark.content} ".join(part), add_special_tokens=False).ids, np.uint32)
-                out += [p if k == 0 else p[1:] for k, p in enumerate(np.split(ids, np.flatnonzero(ids == self.border)))]
+        self.tokenizer, self.known, self.ids = Tokenizer.from_str(definition), Known(), np.array([END_ID], np.uint32)
+        border = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
+        self.border = border[0] if len(border) == 1 else None
+
+    def _encode(self, items: list[str]) -> list[np.ndarray]:
+        """Ids of each word. Many words are encoded together, with a border between them."""
+        out: list = [None] * len(items)
+        plain = [i for i, w in enumerate(items) if BORDER not in w] if self.border is not None else []
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        joined = [f" {BORDER} ".join(items[i] for i in g) for g in groups]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(e.ids, np.uint32)
+            cuts = [-1, *np.flatnonzero(ids == self.border).tolist(), len(ids)]
+            for i, a, b in zip(group, cuts, cuts[1:]):
+                out[i] = ids[a + 1:b]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([items[i] for i in rest], add_special_tokens=False)):
+            out[i] = np.array(e.ids, np.uint32)
         return out
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by the end id, and the offset of each text."""
         texts = Texts(column)
         begin, end, off = words(texts)
-        _, codes, first = distinct(Hasher(texts.bytes)(begin, end))
-        encoded = [*self._words(strings(texts.bytes, begin[first], end[first]).to_pylist()), np.array([END_ID], np.uint32)]
-        size = np.array([len(e) for e in encoded])
-        start = np.concatenate([[0], np.cumsum(size)])[:-1]
-        codes = np.insert(codes.astype(np.int64), off[1:], len(encoded) - 1)
-        ids = np.concatenate(encoded)[ramp(start[codes], size[codes])]
-        return ids, np.concatenate([[0], np.cumsum(size[codes])])[np.concatenate([[0], off[1:] + np.arange(1, len(off))])]
+        hashes, codes, first = distinct(Hasher(texts.bytes)(begin, end))
+        if len(self.known.hashes) + len(hashes) > self.known.limit:
+            self.known, self.ids = Known(), self.ids[:1]
+
+        def encode(new: np.ndarray) -> np.ndarray:
+            """Where the ids of new words lie in ``self.ids``: place and number in one."""
+            encoded = self._encode(strings(texts.bytes, begin[first[new]], end[first[new]]).to_pylist())
+            size = np.array([len(e) for e in encoded], np.int64)
+            place = len(self.ids) + np.cumsum(size) - size
+            self.ids = np.concatenate([self.ids, *encoded])
+            return place << 24 | size
+
+        where = np.append(self.known.get(hashes, encode), 1)
+        where = where[np.insert(codes.astype(np.int64), off[1:], len(hashes))]
+        size = where & 0xFFFFFF
+        ids = self.ids[ramp(where >> 24, size)]
+        return ids, np.concatenate([[0], np.cumsum(size)])[off + np.arange(len(off))]
 
 
 class Index:

@@ -19,12 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import Hasher, Texts, chunks, distinct, strings, sums
+from ledgerflow.llm.arrays import Hasher, Known, Texts, chunks, distinct, strings, sums
 
 #: A character that no piece covers costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Counts that a task remembers between slices of its input.
-REMEMBERED = 1 << 18
 
 
 @dataclass
@@ -89,7 +87,7 @@ def count_pieces(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
     As in sentencepiece, every text is read with one space put before it.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, seen = Counter(vocabulary), {}
+        counter, seen = Counter(vocabulary), Known()
         for batch in chunks(batches):
             plain = pc.fill_null(batch.column("text"), "")
             texts = Texts(pc.binary_join_element_wise("", plain, " "))
@@ -100,12 +98,8 @@ def count_pieces(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
             begin = np.flatnonzero(first)
             end, off = np.append(begin[1:], len(space)), np.searchsorted(begin, texts.starts)
             hashes, codes, at = distinct(Hasher(texts.bytes)(begin, end))
-            counts = np.array([seen.get(h, -1) for h in hashes.tolist()])
-            new = np.flatnonzero(counts < 0)
-            counts[new] = [counter(w) for w in strings(texts.bytes, begin[at[new]], end[at[new]]).to_pylist()]
-            if len(seen) + len(new) > REMEMBERED:
-                seen.clear()
-            seen.update(zip(hashes[new[:REMEMBERED]].tolist(), counts[new[:REMEMBERED]].tolist()))
+            counts = seen.get(hashes, lambda new: np.array(
+                [counter(w) for w in strings(texts.bytes, begin[at[new]], end[at[new]]).to_pylist()], np.int64))
             total = np.where(np.diff(texts.starts) > 1, sums(counts[codes], off), 0)
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "n_tokens": pa.array(total)})
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import Hasher, Sender, Texts, chunks, mix, ramp, runs, stretches, strings, unpack
-from ledgerflow.llm.storage import join_listed, saved
+from ledgerflow.llm.storage import saved
 
 #: Length in bytes of the strings compared.
 LENGTH = 100
@@ -32,7 +32,7 @@ GRAM = 30
 #: Bytes of text read at once, of text per part of the index, and fetched stretches that are sorted together.
 SLICE_BYTES = 2 << 20
 PART_BYTES = 16 << 20
-PART_STRETCHES = 40_000
+PART_STRETCHES = 12_000
 
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -85,19 +85,21 @@ def _meet(names: list[str]):
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
     """Rank of the ``LENGTH`` bytes after each position in suffix order; equal strings have equal ranks.
 
-    Ranks of 8, 16, 32 and 64 bytes each come from two of half the length. Positions
-    with fewer bytes left have no meaning.
+    The ranks of eight bytes are joined to those of several times as many,
+    as many times as fit into 64 bits. Positions with fewer bytes left have no meaning.
     """
-    padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     ranks = np.zeros(len(data), np.uint64)
     for k in range(8):
         ranks = ranks << np.uint64(8) | padded[k:k + len(data)]
     rank = lambda x: np.unique(x, return_inverse=True)[1].astype(np.uint64)
-    ranks, width = rank(ranks), 8
+    ranks, width, bits = rank(ranks), 8, max(1, len(data).bit_length())
     while width < LENGTH:
-        step = min(width, LENGTH - width)
-        ranks = rank(ranks << np.uint64(32) | np.append(ranks[step:], np.zeros(min(step, len(ranks)), np.uint64)))
-        width += step
+        steps = [min(k * width, LENGTH - width) for k in range(1, 64 // bits)]
+        joined = ranks
+        for step in sorted(set(steps)):
+            joined = joined << np.uint64(bits) | np.concatenate([ranks[step:], np.zeros(min(step, len(ranks)), np.uint64)])
+        ranks, width = rank(joined), width + steps[-1]
     return ranks
 
 
@@ -142,7 +144,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
                   .applyInArrow(_meet(names), "key long, begin long, end long, gram long"), "copies")
     mixed = found.filter("gram is not null")
     n = mixed.count()
-    listed = saved(mixed.groupBy("key").agg(F.collect_list(F.struct("begin", "end", "gram")).alias("wanted")), "wanted")
+    listed = mixed.groupBy("key").agg(F.collect_list(F.struct("begin", "end", "gram")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -155,7 +157,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"part": pa.array(gram), "key": batch.column("key").take(pa.array(owner)),
                                               "begin": pa.array(begin), "held": held.cast(pa.large_binary()).cast(pa.binary())})
 
-    fetched = join_listed(docs, listed, "key", rows=n).select("key", "text", "wanted").mapInArrow(fetch, "part long, key long, begin long, held binary")
+    fetched = docs.join(listed, "key").select("key", "text", "wanted").mapInArrow(fetch, "part long, key long, begin long, held binary")
     edges = (fetched.withColumn("part", F.pmod("part", F.lit(1 + n // PART_STRETCHES))).groupBy("part")
              .applyInArrow(_sort_suffixes, "key long, begin long, end long"))
     return found.filter("gram is null").drop("gram").union(edges)

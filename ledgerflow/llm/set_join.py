@@ -3,12 +3,13 @@
 The search is exact. Two such texts share a shingle among the first quarter or
 so of each, if shingles are put in one order for all texts, rare ones first.
 An index lists, for each of these shingles, the texts that have it there, with
-its position and the size of their sets.
+its position and the size of their sets. Pairs that meet in fewer than four of
+their first shingles are there by chance; such texts have too few in common.
 
 Relations between sets save most of the work. First, each text is compared with
 one very similar text, its centre, if it has one. Texts already known to be
 connected form one block of an index list, and the pairs inside a block are
-skipped. A position too late for the overlap needed rules a pair out. For the
+skipped. Positions too far apart for the overlap needed rule a pair out. For the
 pairs left, the answer of the two centres comes first: if they are linked, so
 are the groups; if they are too far apart for the distance of each text to its
 centre, the pair cannot be linked. Only the rest is compared itself.
@@ -27,7 +28,7 @@ from ledgerflow.llm.arrays import (LOWER, Hasher, Sender, Texts, chunks, distinc
                                    windows, words)
 from ledgerflow.llm.components import components
 from ledgerflow.llm.context_tree import Tally
-from ledgerflow.llm.storage import join_listed, saved
+from ledgerflow.llm.storage import saved
 
 SHINGLE = 5
 #: Least likeness, in per cent.
@@ -35,7 +36,9 @@ LIKENESS = 75
 #: Smallest hashes of a set that look for its centre.
 SMALLEST = 4
 #: Common shingles that are put last in the order; any choice gives the same links.
-COMMON = 100_000
+COMMON = 500_000
+#: Early shingles that a pair must share, or all that it needs to have in common.
+EARLY_SHARED = 4
 #: Index entries that one task handles at a time, and texts compared with one copy of a centre.
 BUCKET_ROWS = 500_000
 MEMBERS = 500
@@ -60,10 +63,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shared = Tally()
     for batch in chunks(batches):
         sets = shingle_sets(batch.column("text"))
-        every, codes, _ = distinct(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+        checksum = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+        every, codes, _ = distinct(np.concatenate([*dict(zip(checksum, sets)).values(), np.zeros(0, np.uint64)]))
         count = np.bincount(codes, minlength=len(every))
         shared.add(every[count > 1], count[count > 1])
-        checksum = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
         n = len(sets)
         yield pa.RecordBatch.from_pydict({
             "key": batch.column("key").cast(pa.int64()), "n": pa.array([len(s) for s in sets], pa.int64()), "checksum": pa.array(checksum, pa.int64()),
@@ -86,8 +89,7 @@ def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     sized = saved(pairs.join(pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS).alias("parts")), "a"), "pairs")
     heads = sized.select("a", "parts").distinct().select(F.col("a").alias("key"), "a", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"), F.lit(0).alias("role"))
     members = sized.select(F.col("b").alias("key"), "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.lit(1).alias("role"))
-    listed = saved(heads.unionByName(members).groupBy("key").agg(F.collect_list(F.struct("a", "part", "role")).alias("at")), "listed")
-    n = listed.agg(F.coalesce(F.sum(F.size("at")), F.lit(0))).first()[0]
+    listed = heads.unionByName(members).groupBy("key").agg(F.collect_list(F.struct("a", "part", "role")).alias("at"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, rows = None, []
@@ -101,7 +103,7 @@ def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)], ["a", "b", "common", "n_a", "n_b"])
             rows = []
 
-    return saved(join_listed(docs, listed, "key", rows=n).select("key", F.explode("at").alias("at"), "text").select("key", "at.*", "text")
+    return saved(docs.join(listed, "key").select("key", F.explode("at").alias("at"), "text").select("key", "at.*", "text")
                  .repartition("a", "part").sortWithinPartitions("a", "part", "role")
                  .mapInArrow(compare, "a long, b long, common long, n_a long, n_b long"), "overlaps")
 
@@ -121,7 +123,7 @@ def _candidates(docs: DataFrame, blocks: DataFrame, common: np.ndarray, rank: np
         for batch in chunks(batches):
             early = []
             for s in shingle_sets(batch.column("text")):
-                keep = len(s) - -(-LIKENESS * len(s) // 100) + 1
+                keep = len(s) - -(-LIKENESS * len(s) // 100) + EARLY_SHARED
                 maybe = np.flatnonzero(likely[s & np.uint64(0xFFFFF)])
                 if len(maybe):
                     at = found(common, s[maybe])
@@ -146,22 +148,25 @@ def _candidates(docs: DataFrame, blocks: DataFrame, common: np.ndarray, rank: np
         lists, inner = stretches(shingle), stretches(shingle, block)
         after_block = np.repeat(inner[1:], np.diff(inner))
         count = np.repeat(lists[1:], np.diff(lists)) - after_block
-        total, pairs, start = np.concatenate([[0], np.cumsum(count)]), [np.zeros((2, 0), np.int64)], 0
+        total, pairs, start = np.concatenate([[0], np.cumsum(count)]), [np.zeros((4, 0), np.int64)], 0
         while start < len(count):
             stop = max(start + 1, int(np.searchsorted(total, total[start] + 2_000_000, "right")) - 1)
             i = np.repeat(np.arange(start, stop), count[start:stop])
             j = ramp(after_block[start:stop], count[start:stop])
-            most = np.minimum(n[i] - place[i], n[j] - place[j]).astype(np.int64)
-            ok = most * (100 + LIKENESS) >= LIKENESS * (n[i].astype(np.int64) + n[j])
+            # What stands before and after the shingle in both texts bounds how much they differ.
+            both = n[i].astype(np.int64) + n[j]
+            differ = np.abs(place[i] - place[j]) + np.abs(n[i] - place[i] - n[j] + place[j])
+            ok = differ * (100 + LIKENESS) <= (100 - LIKENESS) * both
             a, b = np.minimum(key[i[ok]], key[j[ok]]), np.maximum(key[i[ok]], key[j[ok]])
-            _, _, first = distinct(mix(a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)))
-            pairs.append(np.stack([a[first], b[first]]))
+            _, codes, first = distinct(mix(a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)))
+            needed = -(-LIKENESS * both[ok][first] // (100 + LIKENESS))
+            pairs.append(np.stack([a[first], b[first], np.bincount(codes, minlength=len(first)), np.minimum(needed, EARLY_SHARED)]))
             start = stop
-        a, b = np.concatenate(pairs, axis=1)
-        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+        return pa.table(dict(zip(("a", "b", "shared", "needed"), np.concatenate(pairs, axis=1))))
 
-    packed = join_listed(docs, blocks, "key").mapInArrow(post, Sender(buckets, names).schema())
-    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    packed = docs.join(blocks, "key").mapInArrow(post, Sender(buckets, names).schema())
+    return (packed.groupBy("bucket").applyInArrow(meet, "a long, b long, shared long, needed long").groupBy("a", "b")
+            .agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed")).filter("shared >= needed").select("a", "b"))
 
 
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,7 +188,7 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     different = saved(sets.filter("n > 0 and key is not null").groupBy("checksum", "n").agg(F.min("key").alias("key"), F.first("smallest").alias("smallest")), "different")
     hashes = different.select("key", F.explode("smallest").alias("hash"))
     centres = hashes.groupBy("hash").agg(F.min("key").alias("a"), F.count("*").alias("m")).filter("m > 1").select("hash", "a")
-    near = (hashes.join(centres, "hash").filter("key <> a").groupBy("a", F.col("key").alias("b")).agg(F.count("*").alias("m"))
+    near = (hashes.join(centres, "hash").filter("key <> a").groupBy("a", F.col("key").alias("b")).agg(F.count("*").alias("m")).filter("m > 1")
             .groupBy("b").agg(F.max_by("a", F.struct("m", -F.col("a"))).alias("a")).select("a", "b"))
     stars = overlaps(docs, near).filter(_LINKED).select("a", "b", F.expr(_DISTANCE).alias("distance"))
     blocks = saved(different.join(components(stars).withColumnRenamed("node", "key"), "key", "left")

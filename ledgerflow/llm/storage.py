@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import gc
+
+from pyspark.sql import DataFrame
 
 from ledgerflow.session import new_run_dir
 
@@ -12,22 +13,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared folder and return the table read back.
 
     Later steps then start from files that every executor sees, rather than
-    repeating the work. The files stay until the folder is cleared.
+    repeating the work. The files stay until the folder is cleared. Shuffle
+    files of the steps behind it are no longer needed; Spark deletes them once
+    the driver's garbage is collected, so that is asked for here.
     """
-    path = new_run_dir(df.sparkSession, name)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-#: Rows with a number or two each that may be sent to every task.
-FEW_ROWS = 1_000_000
-
-
-def join_listed(docs: DataFrame, listed: DataFrame, on: str | Column, how: str = "inner", rows: int | None = None) -> DataFrame:
-    """Join documents with a stored list of some of them.
-
-    A list of at most ``FEW_ROWS`` rows (``rows``, if its rows hold lists
-    themselves) goes to every task, so the texts stay where they are; a longer
-    one is joined by shuffling both sides.
-    """
-    return docs.join(F.broadcast(listed) if (listed.count() if rows is None else rows) <= FEW_ROWS else listed, on, how)
+    out = spark.read.schema(df.schema).parquet(path)
+    del df
+    gc.collect()
+    spark._jvm.System.gc()
+    return out
