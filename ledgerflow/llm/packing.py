@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import Hasher, Known, Texts, chunks, distinct, ramp, strings, words
+from ledgerflow.llm.arrays import LOWER, Hasher, Known, Texts, chunks, distinct, ramp, strings, words
 
 WINDOW = 2048
 END_ID = 1
@@ -46,6 +46,9 @@ class Encoder:
         self.tokenizer, self.known, self.ids = Tokenizer.from_str(definition), Known(), np.array([END_ID], np.uint32)
         border = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
         self.border = border[0] if len(border) == 1 else None
+        # Where case makes no difference, words are told apart without it, unless they may hold a special token.
+        self.any_case = self.tokenizer.encode("Abc", add_special_tokens=False).ids == self.tokenizer.encode("abc", add_special_tokens=False).ids
+        self.special = np.isin(np.arange(256), [t.content.encode()[0] for t in self.tokenizer.get_added_tokens_decoder().values()])
 
     def _encode(self, items: list[str]) -> list[np.ndarray]:
         """Ids of each word. Many words are encoded together, with a border between them."""
@@ -67,13 +70,19 @@ class Encoder:
         """All ids, each text closed by the end id, and the offset of each text."""
         texts = Texts(column)
         begin, end, off = words(texts)
-        hashes, codes, first = distinct(Hasher(texts.bytes)(begin, end))
+        data = texts.bytes
+        if self.any_case:
+            data = LOWER[data]
+            keep = np.unique(np.searchsorted(begin, np.flatnonzero(self.special[texts.bytes]), "right") - 1)
+            at = ramp(begin[keep], end[keep] - begin[keep])
+            data[at] = texts.bytes[at]
+        hashes, codes, first = distinct(Hasher(data)(begin, end))
         if len(self.known.hashes) + len(hashes) > self.known.limit:
             self.known, self.ids = Known(), self.ids[:1]
 
         def encode(new: np.ndarray) -> np.ndarray:
             """Where the ids of new words lie in ``self.ids``: place and number in one."""
-            encoded = self._encode(strings(texts.bytes, begin[first[new]], end[first[new]]).to_pylist())
+            encoded = self._encode(strings(data, begin[first[new]], end[first[new]]).to_pylist())
             size = np.array([len(e) for e in encoded], np.int64)
             place = len(self.ids) + np.cumsum(size) - size
             self.ids = np.concatenate([self.ids, *encoded])

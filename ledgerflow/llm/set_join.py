@@ -6,13 +6,13 @@ An index lists, for each of these shingles, the texts that have it there, with
 its position and the size of their sets. Pairs that meet in fewer than four of
 their first shingles are there by chance; such texts have too few in common.
 
-Relations between sets save most of the work. First, each text is compared with
-one very similar text, its centre, if it has one. Texts already known to be
-connected form one block of an index list, and the pairs inside a block are
-skipped. Positions too far apart for the overlap needed rule a pair out. For the
-pairs left, the answer of the two centres comes first: if they are linked, so
-are the groups; if they are too far apart for the distance of each text to its
-centre, the pair cannot be linked. Only the rest is compared itself.
+Relations between sets save most of the work. Texts that share several of their
+smallest shingle hashes with one often-copied text form a family of highly
+similar sets. A family is compared in one go: shingles that its sets share are
+counted once for all of them, and what they have in common follows from there.
+In the index lists a family is one block, and the pairs inside a block are
+skipped, as their answers are known. Positions too far apart for the overlap
+needed rule a pair out. Only the pairs left are compared one by one.
 """
 
 from __future__ import annotations
@@ -33,8 +33,11 @@ from ledgerflow.llm.storage import saved
 SHINGLE = 5
 #: Least likeness, in per cent.
 LIKENESS = 75
-#: Smallest hashes of a set that look for its centre.
-SMALLEST = 4
+#: Smallest hashes of a set that look for its family, and how many must be shared.
+SMALLEST = 12
+FAMILY_SHARED = 2
+#: Texts of a family that are compared with as many others at a time.
+FAMILY_BLOCK = 500
 #: Common shingles that are put last in the order; any choice gives the same links.
 COMMON = 500_000
 #: Early shingles that a pair must share, or all that it needs to have in common.
@@ -108,8 +111,36 @@ def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                  .mapInArrow(compare, "a long, b long, common long, n_a long, n_b long"), "overlaps")
 
 
-_LINKED = f"100 * common >= {LIKENESS} * (n_a + n_b - common)"
-_DISTANCE = "1 - common / (n_a + n_b - common)"
+def _link_family(table: pa.Table) -> pa.Table:
+    """Connected texts (a, b) among some texts of a family, each with the first text it reaches."""
+    table = table.combine_chunks().sort_by("key")
+    sets = shingle_sets(table["text"].chunk(0))
+    size = np.array([len(s) for s in sets])
+    every, codes, _ = distinct(np.concatenate(sets))
+    owner, count = np.repeat(np.arange(len(sets)), size), np.bincount(codes)
+    shared = np.flatnonzero(count > 1)
+    column = np.full(len(every), -1)
+    column[shared] = np.arange(len(shared))
+    order = np.argsort(column[codes], kind="stable")
+    owner, column = owner[order], column[codes][order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(shared), 2_000):
+        a, b = np.searchsorted(column, [start, start + 2_000])
+        part = np.zeros((len(sets), 2_000), np.float32)
+        part[owner[a:b], column[a:b] - start] = 1
+        common += part @ part.T
+    common = common.astype(np.int64)
+    linked = 100 * common >= LIKENESS * (size[:, None] + size - common)
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(sets))
+    while True:
+        least = np.where(linked, label, len(sets)).min(axis=1)
+        if np.array_equal(least, label):
+            break
+        label = least
+    key = table["key"].to_numpy()
+    own = np.flatnonzero(label != np.arange(len(sets)))
+    return pa.table({"a": key[label[own]], "b": key[own]})
 
 
 def _candidates(docs: DataFrame, blocks: DataFrame, common: np.ndarray, rank: np.ndarray, buckets: int) -> DataFrame:
@@ -185,26 +216,24 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     common, rank = common[order], (len(order) - np.arange(len(order)))[order]
 
     # Equal sets count as one, that of the smallest key.
-    different = saved(sets.filter("n > 0 and key is not null").groupBy("checksum", "n").agg(F.min("key").alias("key"), F.first("smallest").alias("smallest")), "different")
-    hashes = different.select("key", F.explode("smallest").alias("hash"))
-    centres = hashes.groupBy("hash").agg(F.min("key").alias("a"), F.count("*").alias("m")).filter("m > 1").select("hash", "a")
-    near = (hashes.join(centres, "hash").filter("key <> a").groupBy("a", F.col("key").alias("b")).agg(F.count("*").alias("m")).filter("m > 1")
-            .groupBy("b").agg(F.max_by("a", F.struct("m", -F.col("a"))).alias("a")).select("a", "b"))
-    stars = overlaps(docs, near).filter(_LINKED).select("a", "b", F.expr(_DISTANCE).alias("distance"))
-    blocks = saved(different.join(components(stars).withColumnRenamed("node", "key"), "key", "left")
-                   .select("key", "n", F.coalesce("component", "key").alias("block")), "blocks")
+    different = saved(sets.filter("n > 0 and key is not null").groupBy("checksum", "n").agg(F.min("key").alias("key"), F.first("smallest").alias("smallest"),
+                                                                                            F.count("*").alias("copies")), "different")
+    hashes = different.select("key", "copies", F.explode("smallest").alias("hash"))
+    heads = hashes.groupBy("hash").agg(F.max(F.struct("copies", (-F.col("key")).alias("k"))).alias("head"), F.count("*").alias("m")).filter("m > 1").drop("m")
+    families = saved(hashes.join(heads, "hash").groupBy("key", "head").agg(F.count("*").alias("m")).filter(f"m >= {FAMILY_SHARED}")
+                     .groupBy("key").agg(F.max("head").alias("head")).select("key", (-F.col("head.k")).alias("family")), "families")
+    blocks = saved(different.join(families, "key", "left").select("key", "n", F.coalesce("family", "key").alias("block")), "blocks")
+
+    parts = families.groupBy("family").agg(F.count("*").alias("m")).filter("m > 1").select("family", F.ceil(F.col("m") / FAMILY_BLOCK).cast("int").alias("parts"))
+    own = families.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
+    cells = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cells = cells.groupBy("key").agg(F.collect_list(F.struct("family", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))).alias("at"))
+    inside = saved(docs.join(cells, "key").select("key", F.explode("at").alias("at"), "text").select("key", "at.*", "text")
+                   .groupBy("family", "i", "j").applyInArrow(_link_family, "a long, b long"), "family-links")
 
     entries = (different.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) * (100 - LIKENESS) // 100
     pairs = saved(_candidates(docs, blocks, common, rank, 1 + entries // BUCKET_ROWS), "candidates")
-    for side in "ab":
-        centre = stars.select(F.col("b").alias(side), F.col("a").alias(f"c{side}"), F.col("distance").alias(f"d{side}"))
-        pairs = pairs.join(centre, side, "left").withColumns({f"c{side}": F.coalesce(f"c{side}", side), f"d{side}": F.coalesce(f"d{side}", F.lit(0.0))})
-    pairs = saved(pairs.withColumns({"low": F.least("ca", "cb"), "high": F.greatest("ca", "cb")}), "centres")
-    known = overlaps(docs, pairs.filter("low < high").select(F.col("low").alias("a"), F.col("high").alias("b")).distinct())
-    answers = known.select(F.col("a").alias("low"), F.col("b").alias("high"), F.expr(_LINKED).alias("linked"), F.expr(_DISTANCE).alias("apart"))
-    open_ = (pairs.join(answers, ["low", "high"]).filter("not linked and (a <> ca or b <> cb)")
-             .filter(F.col("apart") - F.col("da") - F.col("db") <= 1 - LIKENESS / 100 + 1e-9).select("a", "b"))
-    links = stars.select("a", "b").union(known.filter(_LINKED).select("a", "b")).union(overlaps(docs, open_).filter(_LINKED).select("a", "b"))
+    links = inside.union(overlaps(docs, pairs).filter(f"100 * common >= {LIKENESS} * (n_a + n_b - common)").select("a", "b"))
     group = components(links).withColumnRenamed("node", "first")
     return (sets.join(different.select("checksum", "n", F.col("key").alias("first")), ["checksum", "n"], "left").join(group, "first", "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
