@@ -32,15 +32,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without later copies of multi-line passages; one that consisted of such copies goes."""
     left = lines.remove_repeats(docs)
-    return (left.filter((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.when(F.col("_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-            .select(docs.columns))
+    n_chars = F.when(F.col("n_removed") == 0, F.col("document.n_chars")).otherwise(F.length("document.text"))
+    return (left.filter((F.col("n_removed") == 0) | F.col("document.text").rlike(r"[^\x20\x09-\x0D]"))
+            .select(F.col("document").withField("n_chars", n_chars).alias("document")).select("document.*"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; of rows with equal identifiers and texts one stays, too."""
     others = saved(set_join.duplicate_groups(docs).filter("component_id <> doc_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti")
+    left = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    again = saved(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-rows")
+    return left.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(
+        left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

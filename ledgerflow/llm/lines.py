@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import Hasher, Texts, chunks, mix, ramp, strings
+from ledgerflow.llm.arrays import Hasher, Texts, chunks, mix, ramp, strings, sums
 from ledgerflow.llm.storage import saved
 
 #: A chunk ends after one line in so many.
@@ -102,30 +103,30 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without later copies of multi-line chunks, with the columns ``_lines`` and ``_removed`` added.
+    """The documents without later copies of multi-line chunks: rows (document, n_lines, n_removed).
 
-    All other columns stay as they are. A null text stays null. A text whose
-    chunks are all repeated becomes empty.
+    ``document`` holds all columns of ``docs``, whatever their names; only the
+    text can differ. A null text stays null. A text whose chunks are all
+    repeated becomes empty.
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text):
-            texts = Texts(batch.column(text))
+        for batch in chunks(batches):
+            texts = Texts(batch.column("text"))
             c = _Chunks(texts)
             at, _ = _listed(batch, c)
             keep = np.ones(len(texts.bytes), bool)
             keep[ramp(c.begin[at], c.after[at] - c.begin[at])] = False
-            total = np.concatenate([[0], np.cumsum(keep)])
-            begin = total[texts.starts]
+            begin = np.concatenate([[0], np.cumsum(keep)])[texts.starts]
             left = strings(texts.bytes[keep], begin[:-1], begin[1:]).cast(pa.string())
-            left = pa.array(left.to_pylist(), pa.string(), mask=batch.column(text).is_null().to_numpy(zero_copy_only=False))
-            lines, gone = np.concatenate([[0], np.cumsum(c.lines)]), np.zeros(len(c.lines), np.int64)
+            left = pc.if_else(batch.column("text").is_null(), pa.scalar(None, pa.string()), left)
+            gone = np.zeros(len(c.lines), np.int64)
             gone[at] = c.lines[at]
-            removed = np.concatenate([[0], np.cumsum(gone)])
-            values = {name: batch.column(name) for name in names} | {text: left}
-            yield pa.RecordBatch.from_pydict(values | {"_lines": pa.array(lines[c.off[1:]] - lines[c.off[:-1]]),
-                                                       "_removed": pa.array(removed[c.off[1:]] - removed[c.off[:-1]])})
-
-    names = docs.columns
-    listed = repeated_chunks(docs, key, text).withColumnRenamed("key", "_key")
-    schema = docs.withColumns({text: F.col(text).cast("string"), "_lines": F.lit(0).cast("long"), "_removed": F.lit(0).cast("long")}).schema
-    return docs.join(listed, docs[key] == listed["_key"], "left").drop("_key").mapInArrow(remove, schema)
+            yield pa.RecordBatch.from_pydict({"others": batch.column("others"), "text": left, "n_lines": pa.array(sums(c.lines, c.off)),
+                                              "n_removed": pa.array(sums(gone, c.off))})
+
+    listed = repeated_chunks(docs, key, text).withColumnRenamed("key", "listed_key")
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns if c != text]).alias("others"), F.col(text).cast("string").alias("text"))
+    schema = whole.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    left = whole.join(listed, F.col("others")[key] == F.col("listed_key"), "left").drop("listed_key").mapInArrow(remove, schema)
+    document = F.struct(*[(F.col("text") if c == text else F.col("others")[c]).alias(c) for c in docs.columns])
+    return left.select(document.alias("document"), "n_lines", "n_removed")

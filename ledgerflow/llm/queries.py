@@ -59,8 +59,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of each document, those removed as repeated passages, and the checksum of what is left."""
     left = lines.remove_repeats(read_table(spark, base_dir, "documents"))
-    return left.select("doc_id", F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed_lines"),
-                       F.length("text").alias("kept_chars"), F.sha2("text", 256).alias("kept_sha256"))
+    return left.select("document.doc_id", "n_lines", F.col("n_removed").alias("n_removed_lines"),
+                       F.length("document.text").alias("kept_chars"), F.sha2("document.text", 256).alias("kept_sha256"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
