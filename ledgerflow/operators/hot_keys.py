@@ -1,82 +1,23 @@
-"""Frequent keys per topic from mergeable Misra-Gries summaries.
-
-Each task keeps at most ``capacity`` counters per topic while it streams its
-Arrow batches: a batch's key counts are added to the counters, and when more
-than ``capacity`` keys are held, the ``capacity + 1``-th largest count is
-subtracted from all of them and keys at zero or below are dropped. The
-summaries of all tasks are then added per (topic, key) and pruned the same
-way, per topic, with a window. The result never overstates a count, and
-understates it by at most ``n / (capacity + 1)`` for a topic of ``n`` records
-(Agarwal et al., "Mergeable summaries", 2012). Memory per task is bounded by
-``capacity`` plus one batch's distinct keys, whatever the number of keys, and
-a key holding a third of a topic adds one counter per task.
-"""
+"""Frequent keys per topic, without an exact count of every key."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("key", T.BinaryType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
 
 
-def _summaries(capacity: int):
-    def run(batches):
-        held: dict[str, pd.Series] = {}
-        for b in batches:
-            if b.empty:
-                continue
-            keys = b["key"].map(bytes)
-            for topic, ks in keys.groupby(b["topic"], sort=False):
-                c = ks.value_counts()
-                cur = held.get(topic)
-                c = c if cur is None else cur.add(c, fill_value=0)
-                held[topic] = _prune(c.astype("int64"), capacity)
-        for topic, c in held.items():
-            yield pd.DataFrame({"topic": topic, "key": list(c.index), "count": c.to_numpy(dtype="int64")})
-    return run
-
-
-def frequent_keys(records: DataFrame, support: float, capacity: int | None = None) -> DataFrame:
+def frequent_keys(records: DataFrame, support: float) -> DataFrame:
     """Keys of each topic holding at least ``support`` of its records, with estimated counts.
 
     ``records`` has one row per record with ``topic`` and a non-null ``key``.
-    With ``capacity`` counters (default ``ceil(8 / support)``) the undercount
-    is at most ``support / 8`` of the topic's records, so every key at or above
-    ``support`` is returned, no key below ``support / 2`` is, and the returned
-    count (the summary value plus half the error bound, clipped to the topic
-    total) is within ``support / 16`` of the true count.
-
-    The final prune keeps the ``capacity + 1`` largest merged counters of each
-    topic; Spark applies that limit in each task before the shuffle, so one
-    topic's task sees at most ``capacity + 1`` rows per upstream task.
+    Every task keeps a frequent-items sketch per topic, and the sketches are
+    merged. A sketch that tracks ``m`` keys overstates a count by at most
+    3.5 / m of the topic's records and never understates it. With 100 /
+    ``support`` tracked keys the estimates are within ``support`` / 25 of the
+    topic's records, so no key at or above ``support`` is missed.
     """
-    if capacity is None:
-        capacity = int(-(-8 // support))
-    err = 1.0 / (capacity + 1)
-    part = records.select("topic", "key").mapInPandas(_summaries(capacity), SUMMARY_SCHEMA)
-    merged = part.groupBy("topic", "key").agg(F.sum("count").alias("count"))
-    w = Window.partitionBy("topic").orderBy(F.col("count").desc(), "key")
-    top = merged.withColumn("_lf_r", F.row_number().over(w)).where(F.col("_lf_r") <= capacity + 1)
-    cut = F.coalesce(F.max(F.when(F.col("_lf_r") == capacity + 1, F.col("count"))).over(
-        Window.partitionBy("topic")), F.lit(0))
-    merged = top.withColumn("count", F.col("count") - cut).where(F.col("count") > 0)
-    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_lf_n"))
-    j = merged.join(totals, "topic")
-    est = F.least(F.col("count") + F.floor(F.col("_lf_n") * F.lit(err / 2)), F.col("_lf_n")).cast("bigint")
-    keep = F.col("count") >= F.col("_lf_n") * F.lit(support - err)
-    return j.where(keep).select("topic", "key", est.alias("records_estimate"))
+    at_most, tracked = int(2 / support), int(100 / support)
+    top = F.expr(f"approx_top_k(hex(key), {at_most}, {tracked})")
+    found = records.groupBy("topic").agg(top.alias("top"), F.count("*").alias("n"))
+    return (found.select("topic", "n", F.explode("top").alias("hit")).filter(F.col("hit.count") >= F.col("n") * support)
+            .select("topic", F.unhex("hit.item").alias("key"), F.col("hit.count").alias("records_estimate")))

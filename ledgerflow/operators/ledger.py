@@ -249,8 +249,9 @@ def next_batch_sizes(ledger: DataFrame, log: DataFrame, limit: int = DEFAULT_LIM
     from ledgerflow.operators.log import range_join
     from ledgerflow.functions.text import byte_length
     batch = next_ranges(ledger, limit)
-    recs = log.select(*TP, "offset", F.coalesce(byte_length("value"), F.lit(0)).alias("_lf_vb")).distinct()
-    per_range = range_join(recs, batch.select(*RK)).groupBy(*RK).agg(
+    recs = log.select(*TP, "offset", F.coalesce(byte_length("value"), F.lit(0)).alias("_lf_vb"))
+    hits = range_join(recs, batch.select(*RK)).select(*RK, "offset", "_lf_vb").distinct()
+    per_range = hits.groupBy(*RK).agg(
         F.count(F.lit(1)).alias("records"), F.sum("_lf_vb").alias("value_bytes"))
     b = batch.join(per_range, RK, "left")
     span = F.when(F.col("until_offset") > F.col("from_offset"),

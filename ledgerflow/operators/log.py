@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import decode_utf8
@@ -112,27 +113,29 @@ def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROAD
     return lb.join(rb, TP + ["_lf_b"]).where(inside).drop("_lf_b")
 
 
-def offset_envelope_filter(ranges_rows, max_partitions: int = 500):
-    """A literal filter on (topic, partition, offset) covering a small set of collected ranges.
+def offset_envelope_filter(ranges_rows, max_partitions: int = 500) -> Column:
+    """A literal filter on topic, partition and offset that covers collected ranges.
 
     Parquet min/max statistics can only skip data for literal predicates, not
-    for a join condition. Returns None when the set is too large to inline.
+    for a join condition. Up to ``max_partitions`` partitions have a term each;
+    beyond that there is one for each topic, and for as many topics one for
+    all. Ranges without offsets select nothing.
     """
-    env: dict[tuple[str, int], list[int]] = {}
-    for r in ranges_rows:
-        if r["from_offset"] >= r["until_offset"]:
-            continue
-        k = (r["topic"], r["partition"])
-        lo, hi = env.get(k, [r["from_offset"], r["until_offset"]])
-        env[k] = [min(lo, r["from_offset"]), max(hi, r["until_offset"])]
-    if not env or len(env) > max_partitions:
-        return None
-    cond = None
-    for (t, p), (lo, hi) in sorted(env.items()):
-        c = (F.col("topic") == F.lit(t)) & (F.col("partition") == F.lit(p)) & \
-            (F.col("offset") >= F.lit(lo)) & (F.col("offset") < F.lit(hi))
-        cond = c if cond is None else (cond | c)
-    return cond
+    ranges = [r for r in ranges_rows if r["from_offset"] < r["until_offset"]]
+    for depth in (2, 1, 0):
+        envelope: dict[tuple, list[int]] = {}
+        for r in ranges:
+            lo, hi = envelope.get(k := (r["topic"], r["partition"])[:depth], [r["from_offset"], r["until_offset"]])
+            envelope[k] = [min(lo, r["from_offset"]), max(hi, r["until_offset"])]
+        if len(envelope) <= max_partitions:
+            break
+    terms = []
+    for key, (lo, hi) in sorted(envelope.items()):
+        term = (F.col("offset") >= F.lit(lo)) & (F.col("offset") < F.lit(hi))
+        for name, value in zip(TP, key):
+            term = (F.col(name) == F.lit(value)) & term
+        terms.append(term)
+    return reduce(Column.__or__, terms) if terms else F.lit(False)
 
 
 def range_scan(log: DataFrame, ranges: DataFrame, **kw) -> DataFrame:
@@ -197,8 +200,7 @@ def range_record_counts(log: DataFrame, ledger: DataFrame) -> DataFrame:
     """Records actually present in each distinct non-empty ledger range."""
     rk = ["group_id", "topic", "partition", "from_offset", "until_offset"]
     ranges = ledger.where(F.col("from_offset") < F.col("until_offset")).select(*rk).distinct()
-    offs = log.select(*COORD).distinct()
-    counts = range_join(offs, ranges).groupBy(*rk).agg(F.count(F.lit(1)).alias("records"))
+    counts = range_join(log.select(*COORD), ranges).groupBy(*rk).agg(F.count_distinct("offset").alias("records"))
     out = ranges.join(counts, rk, "left").withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
     span = (F.col("until_offset") - F.col("from_offset"))
     return out.select(*rk, span.alias("span"), "records", (span - F.col("records")).alias("missing"))

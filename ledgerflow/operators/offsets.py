@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.sequence import with_prior_max
 from ledgerflow.schemas import GTP, TP
 
 EARLIEST_NAMES = ("smallest", "earliest")
@@ -287,7 +288,8 @@ def lag_forecast(log: DataFrame, offsets: DataFrame, commits: DataFrame, bounds:
     The produce rate of a partition is the least-squares slope of offset over
     record time (distinct records with a time); the consume rate of a group on
     a partition is the slope of requested offset over request time in its
-    commit history, 0 with fewer than two distinct request times. Both are per
+    commit history, 0 with fewer than two distinct request times. Commits only move
+    forward, so a request below an earlier one counts as the highest offset requested so far. Both are per
     hour and at least 0. Current lag is the stored offset's backlog,
     ``end_offset - committed_offset``, at least 0. The forecast for hour ``h``
     is ``max(0, lag + (produce - consume) * h)`` per partition, summed per group
@@ -299,9 +301,10 @@ def lag_forecast(log: DataFrame, offsets: DataFrame, commits: DataFrame, bounds:
     produce = recs.groupBy(*TP).agg(
         F.greatest(F.coalesce(F.regr_slope("offset", "_lf_t"), F.lit(0.0)) * 3600, F.lit(0.0)).alias(
             "produce_per_hour"))
-    csecs = F.unix_micros("requested_at") / F.lit(1e6)
-    cons = commits.select(*GTP, "until_offset", csecs.alias("_lf_t")).distinct().groupBy(*GTP).agg(
-        F.greatest(F.coalesce(F.regr_slope("until_offset", "_lf_t"), F.lit(0.0)) * 3600, F.lit(0.0)).alias(
+    asked = commits.groupBy(*GTP, F.unix_micros("requested_at").alias("_lf_us")).agg(F.max("until_offset").alias("until_offset"))
+    asked = with_prior_max(asked.where("_lf_us is not null"), GTP, "_lf_us", "until_offset", "_lf_before", 86_400_000_000)
+    cons = asked.groupBy(*GTP).agg(
+        F.greatest(F.coalesce(F.regr_slope(F.greatest("until_offset", "_lf_before"), F.col("_lf_us") / F.lit(1e6)), F.lit(0.0)) * 3600, F.lit(0.0)).alias(
             "consume_per_hour"))
     lag = consumer_lag(offsets, bounds).select(*GTP, F.greatest("lag", F.lit(0)).alias("lag"))
     per = (lag.join(produce, TP, "left").join(cons, GTP, "left")

@@ -6,8 +6,9 @@ start offsets, claim each group's next batch and store that as a state
 version, read the batch's records, decode and transform them, append the ones
 not yet stored (``write_once``), then complete, commit and delete the batch
 and store offsets and ledger together as the next version. A stop at any
-point is repaired by the next increment: a claimed batch is requeued and
-replayed, and the sink drops what a partial write already stored.
+point is repaired by the next increment: it starts from the state before the
+claim, so it picks the same batch again, and the sink drops what a partial
+write already stored.
 
 The batch's ranges are the only data collected to the driver: at most
 ``limit`` rows per group. They become a literal offset filter that parquet
@@ -32,6 +33,9 @@ from ledgerflow.sources.tables import path_exists
 
 Transform = Callable[[DataFrame], DataFrame]
 
+#: Column that names a group's folder in the output table.
+FOLDER = "group_folder"
+
 
 def _existing_output(spark: SparkSession, out_path: str, schema) -> DataFrame | None:
     if not path_exists(spark, out_path):
@@ -40,16 +44,15 @@ def _existing_output(spark: SparkSession, out_path: str, schema) -> DataFrame |
 
 
 def write_once(spark: SparkSession, batch: DataFrame, out_path: str, *,
-               prune: F.Column | None = None, groups: list[str] | None = None,
-               partition_by: str = "group_id") -> None:
+               prune: F.Column | None = None, groups: list[str] | None = None) -> None:
     """Append the rows of ``batch`` whose (group_id, topic, partition, offset) the table lacks.
 
     ``batch`` must hold those four columns. Rows repeated within the batch are
     stored once. ``prune`` is an optional literal filter on topic, partition and
     offset that bounds which stored rows the anti-join reads. A write that
     stops half way and is run again stores each record once, since the rerun
-    skips what the first attempt committed. The table is partitioned by
-    ``partition_by`` so a group's rows are read without listing other groups;
+    skips what the first attempt committed. The table has a folder
+    for each group, so its rows are read without listing other groups;
     ``groups`` names the batch's groups when the caller knows them.
     """
     b = batch.dropDuplicates(GCOORD)
@@ -57,11 +60,12 @@ def write_once(spark: SparkSession, batch: DataFrame, out_path: str, *,
     if existing is not None:
         if groups is None:
             groups = [r[0] for r in b.select("group_id").distinct().collect()]
-        ex = existing.where(F.col("group_id").isin(groups))
+        ex = existing.where(F.col(FOLDER).isin([f"g-{g}" for g in groups]))
         if prune is not None:
             ex = ex.where(prune)
         b = b.join(ex.select(*GCOORD), GCOORD, "left_anti")
-    b.write.mode("append").partitionBy(partition_by).parquet(out_path)
+    # A folder named by the bare group would turn an empty name into null.
+    b.withColumn(FOLDER, F.concat(F.lit("g-"), "group_id")).write.mode("append").partitionBy(FOLDER).parquet(out_path)
 
 
 def read_output(spark: SparkSession, out_path: str, schema=DECODED_SCHEMA) -> DataFrame:
@@ -116,8 +120,8 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
     subs = subscriptions.select("group_id", "topic").distinct()
     if groups is not None:
         subs = subs.where(F.col("group_id").isin(groups))
-    offsets = store.offsets()
-    ledger = store.ledger()
+    offsets = store.read("offsets", claims=False)
+    ledger = store.read("ledger", claims=False)
 
     # One small query gives, per subscribed group, whether it has in-flight rows (to repair)
     # and whether it will still have pending rows after the repair (else it is refilled). The
@@ -148,7 +152,7 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
     if changed:
         ledger = ledger.persist()
     batch = led.next_ranges(ledger.where(in_mine), limit)
-    store.write(offsets=offsets, ledger=led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT))
+    store.write(claim=True, offsets=offsets, ledger=led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT))
     if changed:
         ledger.unpersist()
     if fail_after == "claim":
@@ -166,9 +170,7 @@ def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscr
 
     # 4. Read, decode, transform and store the batch's records once.
     envelope = offset_envelope_filter(rows)
-    scan = log.select(*COORD, "key", "value")
-    if envelope is not None:
-        scan = scan.where(envelope)
+    scan = log.select(*COORD, "key", "value").where(envelope)
     width = bucket_width_for(max(r["until_offset"] - r["from_offset"] for r in rows))
     hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"), width=width, known_rows=len(rows))
     records = decode_records(hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value"))

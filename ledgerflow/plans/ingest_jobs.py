@@ -44,8 +44,8 @@ def first_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     starts = offs.current_offsets(t.subscriptions, t.offsets, t.bounds, "partition_earliest")
     empty = spark.createDataFrame([], LEDGER_SCHEMA)
     batch = led.next_ranges(led.append_ranges(empty, led.split_backlog(starts, t.bounds)), 10)
-    recs = t.log.select(*COORD, payload_k("value").alias("k")).distinct()
-    hits = logops.range_join(recs, batch.select(*RK).withColumnRenamed("group_id", "_lf_g"))
+    hits = logops.range_join(t.log.select(*COORD, "value"), batch.select(*RK).withColumnRenamed("group_id", "_lf_g"))
+    hits = hits.select("_lf_g", *COORD, "from_offset", "until_offset", payload_k("value").alias("k")).distinct()
     agg = hits.groupBy(F.col("_lf_g").alias("group_id"), *TP, "from_offset", "until_offset").agg(
         F.count(F.lit(1)).alias("records"), F.sum("k").alias("k_sum"))
     out = batch.select(*RK).join(agg, RK, "left")

@@ -19,6 +19,7 @@ from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import list_children, path_exists
 
 MARKER = "_COMMITTED"
+CLAIM = "_CLAIM"
 
 EMPTY_SCHEMAS = {"offsets": OFFSETS_SCHEMA, "ledger": LEDGER_SCHEMA}
 
@@ -52,21 +53,24 @@ class StateStore:
     def _table_path(self, version: int, name: str) -> str:
         return f"{self.root}/v{version:08d}/{name}"
 
-    def latest(self, name: str) -> str | None:
+    def latest(self, name: str, claims: bool = True) -> str | None:
         """Path of table ``name`` in the newest committed version holding it.
 
+        Without ``claims``, versions that only claim a batch are passed over.
+
         Versions are checked newest first, so a read costs a few file-system
         lookups however many versions the store holds.
         """
         for n in reversed(self._all_versions()):
             p = self._table_path(n, name)
             if path_exists(self.spark, f"{self.root}/v{n:08d}/{MARKER}") and path_exists(self.spark, p):
-                return p
+                if claims or not path_exists(self.spark, f"{self.root}/v{n:08d}/{CLAIM}"):
+                    return p
         return None
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None, claims: bool = True) -> DataFrame:
         """The newest committed copy of ``name``; an empty frame of ``schema`` if there is none."""
-        p = self.latest(name)
+        p = self.latest(name, claims)
         schema = schema or EMPTY_SCHEMAS.get(name)
         if p is None:
             if schema is None:
@@ -83,12 +87,18 @@ class StateStore:
     def ledger(self) -> DataFrame:
         return self.read("ledger")
 
-    def write(self, **tables: DataFrame) -> int:
-        """Write the given tables as one new committed version and return its number."""
+    def write(self, claim: bool = False, **tables: DataFrame) -> int:
+        """Write the given tables as one new committed version and return its number.
+
+        A ``claim`` says which batch is under way; a later increment starts from
+        the version before it.
+        """
         existing = self._all_versions()
         n = (existing[-1] + 1) if existing else 1
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(self._table_path(n, name))
+        if claim:
+            self._touch(f"{self.root}/v{n:08d}/{CLAIM}")
         self._touch(f"{self.root}/v{n:08d}/{MARKER}")
         return n
 

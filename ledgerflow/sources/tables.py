@@ -64,20 +64,27 @@ def stream_log(spark: SparkSession, base_dir: str, name: str = "log_records",
     return reader.parquet(f"{head}[{last}]")
 
 
+def widest_intervals(rows) -> tuple[dict, dict]:
+    """Smallest start and largest end offset of each partition, as ``{topic: {partition: offset}}``."""
+    start, end = {}, {}
+    for r in rows:
+        first, last, p = start.setdefault(r.topic, {}), end.setdefault(r.topic, {}), str(r.partition)
+        first[p] = min(first.get(p, r.from_offset), r.from_offset)
+        last[p] = max(last.get(p, r.until_offset), r.until_offset)
+    return start, end
+
+
 def read_kafka_envelope(spark: SparkSession, bootstrap_servers: str, envelope: DataFrame) -> DataFrame:
     """Batch-read each partition's envelope ``[earliest_from, latest_until)`` from Kafka.
 
-    ``envelope`` is small (one row per topic and partition) and is collected to
+    ``envelope`` is small (a row per topic, partition and group at most) and is collected to
     build the connector's ``startingOffsets``/``endingOffsets`` options. The
     result has the log's columns; ``range_scan`` then cuts it into ranges.
     Needs the ``spark-sql-kafka`` connector on the classpath.
     """
     import json
     rows = envelope.select("topic", "partition", "from_offset", "until_offset").collect()
-    start, end = {}, {}
-    for r in rows:
-        start.setdefault(r.topic, {})[str(r.partition)] = int(r.from_offset)
-        end.setdefault(r.topic, {})[str(r.partition)] = int(r.until_offset)
+    start, end = widest_intervals(rows)
     assign = {t: [int(p) for p in ps] for t, ps in start.items()}
     df = (spark.read.format("kafka")
           .option("kafka.bootstrap.servers", bootstrap_servers)

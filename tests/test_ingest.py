@@ -7,6 +7,8 @@ from helpers import bounds, distinct_log, partition_earliest_starts, rows, sorte
 from ledgerflow.operators import offsets as offs
 from ledgerflow.plans import ingest, ingest_jobs
 from ledgerflow.plans.inputs import Inputs
+from ledgerflow.plans.state import StateStore
+from ledgerflow.schemas import LEDGER_SCHEMA, OFFSETS_SCHEMA
 from ledgerflow.session import new_run_dir
 
 
@@ -97,7 +99,7 @@ def test_write_once_replay_and_partial_write(spark, data_root):
     assert len(once) == len(set((r[0], r[1], r[2], r[3]) for r in once))
     t = Inputs(spark, folder)
     recs = (t.log.select("topic", "partition", "offset", "key", "value")
-            .withColumn("group_id", F.lit("g")).withColumn("key", F.col("key").cast("string"))
+            .withColumn("group_id", F.lit("")).withColumn("key", F.col("key").cast("string"))
             .withColumn("value", F.col("value").cast("string"))
             .select("group_id", "topic", "partition", "offset", "key", "value"))
     out = new_run_dir(spark, "test-sink")
@@ -105,6 +107,27 @@ def test_write_once_replay_and_partial_write(spark, data_root):
     ingest.write_once(spark, recs, out)
     ingest.write_once(spark, recs, out)
     got = ingest.read_output(spark, out)
+    assert got.where("group_id = ''").count() == got.count()
     n = t.log.select("topic", "partition", "offset").distinct().count()
     assert got.count() == n
     assert got.select("topic", "partition", "offset").distinct().count() == n
+
+
+def test_rerun_after_a_stop_repeats_the_batch(spark):
+    """The first pending range has expired, so a repair would drop it and change the pick."""
+    log = spark.createDataFrame([("t", 0, o, b"k", b"v") for o in range(100, 500)],
+                                "topic string, partition int, offset long, key binary, value binary")
+    bounds_ = spark.createDataFrame([("t", 0, 100, 500)], "topic string, partition int, earliest_offset long, end_offset long")
+    subs = spark.createDataFrame([("g", "t")], "group_id string, topic string")
+    ledger = spark.createDataFrame([("g", "t", 0, a, a + 100, 0) for a in (0, 100, 200)], LEDGER_SCHEMA)
+    offsets = spark.createDataFrame([("g", "t", 0, 0)], OFFSETS_SCHEMA)
+    results = []
+    for stop in (None, "claim", "write"):
+        store, out = StateStore.fresh(spark, "test-rerun"), new_run_dir(spark, "test-rerun-out")
+        store.write(offsets=offsets, ledger=ledger)
+        if stop:
+            with pytest.raises(RuntimeError):
+                ingest.run_increment(spark, log, bounds_, subs, store, out, limit=2, fail_after=stop)
+        ingest.run_increment(spark, log, bounds_, subs, store, out, limit=2)
+        results.append((rows(ingest.read_output(spark, out)), rows(store.offsets()), rows(store.ledger())))
+    assert results[0] == results[1] == results[2] and len(results[0][0]) == 100

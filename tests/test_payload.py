@@ -10,7 +10,8 @@ from ledgerflow.plans import ingest_jobs, log_reports
 TEXTS = ['{"k": 5}', ' {"k": -7} \n', '{"k": "5"}', '{"j": 1}', '{"k": 5', '{"k": 5}}', '{"k": 5} x',
          '[1, 2]', '7', '', 'null', '{"k": 1.5}', '{"k": true}', '{"k": null}', "{'k': 1}",
          '{"k": 9223372036854775807}', '{"k": {"k": 1}}', '{"a": [1, {"k": 2}], "k": 3}', '{"k": NaN}',
-         '{"k": 1}{"k": 2}', '﻿{"k": 1}', '{"k":\t42}']
+         '{"k": 1}{"k": 2}', '﻿{"k": 1}', '{"k":\t42}', '{"k": 1}, "x": 2', '{"k": 3} , "a": {"k": 9}', '{"k": 1}, {"k": 2}',
+         '{"k": 1}, "z": 1', '{"k": [1, 2], "s": "],["}']
 
 
 def test_json_object_k_matches_python(spark):

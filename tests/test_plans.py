@@ -1,12 +1,14 @@
 """Physical plans: offset filters reach the scan, and reports run without Python row functions."""
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as led
 from ledgerflow.operators.log import earliest_offsets, offset_envelope_filter, range_join
 from ledgerflow.plans import ledger_reports, log_reports, offset_reports
 from ledgerflow.plans.inputs import Inputs
+from ledgerflow.sources.tables import widest_intervals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -51,3 +53,20 @@ def test_group_scoped_expiry_leaves_other_groups(spark):
     got = sorted(tuple(r) for r in led.trim_ranges(ledger, bounds, "g").collect())
     assert got == [("g", "t", 0, 20, 50, 1), ("h", "t", 0, 0, 10, 0)]
     assert led.expire_ranges(ledger, bounds).where(F.col("group_id") == "h").count() == 0
+
+
+def test_offset_filter_holds_for_many_partitions(spark, data_root):
+    log = Inputs(spark, f"{data_root}/odd").log
+    interval = lambda topic, p, a, b: {"topic": topic, "partition": p, "from_offset": a, "until_offset": b}
+    many = [interval("a", p, p, p + 10) for p in range(600)] + [interval("b", 0, 5, 5)]
+    pushed = lambda ranges: log.where(offset_envelope_filter(ranges))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("PushedFilters")[1]
+    assert "LessThan(offset,609)" in pushed(many) and "EqualTo(topic,a)" in pushed(many)
+    topics = [interval(f"t{i}", 0, 7, 9) for i in range(600)]
+    assert "LessThan(offset,9)" in pushed(topics)
+    assert log.where(offset_envelope_filter([interval("a", 0, 9, 3)])).count() == 0
+
+
+def test_repeated_partitions_keep_the_widest_interval():
+    rows = [Row(topic="t", partition=1, from_offset=a, until_offset=b) for a, b in ((50, 60), (10, 20), (15, 99))]
+    assert widest_intervals(rows) == ({"t": {"1": 10}}, {"t": {"1": 99}})
