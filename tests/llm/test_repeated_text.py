@@ -55,6 +55,39 @@ def test_repeated_passages_go_and_first_copies_stay(corpus):
     assert own <= set(out[2].text.split("\n"))
 
 
+def expected_lines(rows):
+    """Lines left per document: a line goes if it lies in a passage of 2 lines and 100 bytes that stood before."""
+    seen, out = set(), {}
+    for key, text in sorted(rows):
+        own = text.split("\n")
+        gone = set()
+        for i in range(len(own)):
+            for j in range(i + 2, len(own) + 1):
+                passage = "\n".join(own[i:j])
+                if len(passage.encode()) >= 100:
+                    if passage in seen:
+                        gone.update(range(i, j))
+                    seen.add(passage)
+        out[key] = [line for i, line in enumerate(own) if i not in gone], len(gone)
+    return out
+
+
+def test_short_passages_inside_texts_go(corpus):
+    rows = []
+    for i, width in enumerate([12, 12, 12, 12, 3, 3, 3, 3]):
+        passage = prose(700 + i, width * (2 + i % 4) * (1 if width == 12 else 6), width)
+        rows += [(10 * i + k, "\n".join([prose(1000 + 10 * i + k, 48), passage, prose(2000 + 10 * i + k, 48)])) for k in range(3)]
+    out = {r.doc_id: (r.text.split("\n"), r.gone) for r in lines.remove_repeats(corpus(rows)).select("document.*", F.col("n_removed").alias("gone")).collect()}
+    assert out == expected_lines(rows)
+    assert [out[10 * i + 1][1] for i in range(4)] == [2, 3, 4, 5]
+
+
+def test_one_copy_stays_of_a_passage_that_follows_itself(corpus):
+    line = prose(5, 20, 20)
+    out = lines.remove_repeats(corpus([(1, "\n".join([line] * 6)), (2, line + "\n\n"), (3, line + "\n\n")])).select("document.*").collect()
+    assert {r.doc_id: r.text for r in out} == {1: f"{line}\n{line}\n", 2: line + "\n\n", 3: line + "\n\n"}
+
+
 def test_passages_of_odd_rows(corpus, odd_rows):
     docs = corpus(odd_rows)
     out = lines.remove_repeats(docs)
