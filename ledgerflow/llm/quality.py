@@ -1,33 +1,35 @@
 """Quality rules: does a document look like running text of some language?
 
-Two histograms of a document are compared with those of each language of the
+Two histograms of a document are compared with those of its language in the
 corpus by Jensen-Shannon distance: classes of characters (small and capital
 letters, digits, other scripts, punctuation, symbols) and the language's most
-common words. A document stays if at least one language is near in both.
-Short documents have noisy histograms, so each comparison has a minimum length.
+common words. A document stays if it is near in both. Short documents have noisy
+histograms, so each comparison has a minimum length. A language with too little
+text to compare with has its documents judged by length and repetition alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import (SPACE, Hasher, Texts, chunks, distinct, found, mix, ramp, runs, sums, windows,
                                    words)
+from ledgerflow.llm.storage import saved
 
 SYMBOLS = "#*$%&|<>"
 PUNCTUATION = ".,;:!?'\"-()"
 COMMON_WORDS = 32
-MAX_LANGUAGES = 100
 
 #: Fewest characters and words for which the two distances are trusted.
 MIN_CHARS = 200
 MIN_WORDS = 50
+#: Fewest words of a language that show what it looks like.
+REFERENCE_WORDS = 500
 #: Largest distances (0 to 1) at which a document still counts as text of a language.
 MAX_CLASS_DISTANCE = 0.30
 MAX_WORD_DISTANCE = 0.48
@@ -47,17 +49,6 @@ CLASSES = _classes()
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 
 
-@dataclass
-class References:
-    """What each language of the corpus looks like; at most ``MAX_LANGUAGES`` of them."""
-
-    languages: list[str | None]
-    classes: np.ndarray        # language x character class, shares
-    vocabulary: np.ndarray     # sorted hashes of all languages' common words
-    common: np.ndarray         # language x COMMON_WORDS, index into vocabulary
-    shares: np.ndarray         # language x COMMON_WORDS + 1, shares; the last is every other word
-
-
 def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and language: characters by class, words, and each word that is at least one in 2,000."""
     for batch in chunks(batches):
@@ -80,41 +71,25 @@ def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                           "n": pa.array([r[2] for r in rows], pa.int64())})
 
 
-def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> References:
-    """Histograms of every language, from all documents.
+def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """What each language looks like, from all documents: (lang, size, classes, common).
 
-    Word counts are summed from slices of the corpus, each of which reports the
-    words that make up at least one in 2,000 of its own; a language's 32 most
-    common words lie far above that.
+    ``size`` is its number of words, ``classes`` its characters by class and
+    ``common`` its most common words with their counts. Word counts are summed
+    from slices of the corpus, each of which reports the words that make up at
+    least one in 2,000 of its own; a language's 32 most common words lie far
+    above that.
     """
     counts = (docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
               .mapInArrow(_count_languages, "lang string, item long, n long")
               .groupBy("lang", "item").agg(F.sum("n").alias("n")))
     ranked = counts.withColumn("r", F.row_number().over(
         Window.partitionBy("lang", F.col("item") >= 0).orderBy(F.desc("n"), "item")))
-    size = F.max(F.when(F.col("item") == -10, F.col("n"))).over(Window.partitionBy("lang"))
-    kept = (ranked.filter(f"item < 0 or r <= {COMMON_WORDS}").withColumn("size", size)
-            .withColumn("place", F.dense_rank().over(Window.orderBy(F.desc("size"), "lang")))
-            .filter(f"place <= {MAX_LANGUAGES} and size >= {10 * MIN_WORDS}").collect())
-    languages = list(dict.fromkeys(r.lang for r in kept))
-    row = {name: i for i, name in enumerate(languages)}
-    classes, total = np.zeros((len(languages), 6)), np.ones(len(languages))
-    top: list[list[tuple[int, int]]] = [[] for _ in languages]
-    for r in kept:
-        if r.item >= 0:
-            top[row[r.lang]].append((r.item, r.n))
-        elif r.item == -10:
-            total[row[r.lang]] = r.n
-        else:
-            classes[row[r.lang], -1 - r.item] = r.n
-    vocabulary = np.array(sorted({w for t in top for w, _ in t}), np.int64)
-    common = np.full((len(languages), COMMON_WORDS), len(vocabulary))
-    shares = np.zeros((len(languages), COMMON_WORDS + 1))
-    for i, t in enumerate(top):
-        common[i, :len(t)] = np.searchsorted(vocabulary, [w for w, _ in t])
-        shares[i, :len(t)] = [n / total[i] for _, n in t]
-    shares[:, -1] = 1 - shares.sum(axis=1)
-    return References(languages, classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), vocabulary, common, shares)
+    of = lambda item: F.coalesce(F.sum(F.when(F.col("item") == item, F.col("n"))), F.lit(0))
+    common = F.collect_list(F.when(F.col("item") >= 0, F.struct("item", "n")))
+    return saved(ranked.filter(f"item < 0 or r <= {COMMON_WORDS}").groupBy("lang")
+                 .agg(of(-10).alias("size"), F.array(*(of(-1 - k) for k in range(6))).alias("classes"), common.alias("common"))
+                 .filter(F.col("size") >= REFERENCE_WORDS), "languages")
 
 
 def _histogram(texts: Texts) -> np.ndarray:
@@ -151,49 +126,79 @@ def _repeated_lines(texts: Texts, hasher: Hasher) -> np.ndarray:
     return sums((first[codes] != np.arange(len(codes))) & (filled[end] > filled[begin]), off)
 
 
-def judge(column: pa.Array, refs: References) -> dict[str, np.ndarray]:
-    """All figures and the verdict for each text."""
-    texts = Texts(column)
+def _distances(batch: pa.RecordBatch, histogram: np.ndarray, hashes: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of each text to its language in character classes and in common words; NaN without a reference."""
+    by_class, by_word = np.full((2, batch.num_rows), np.nan)
+    lang = batch.column("lang").dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)
+    _, code, first = distinct(lang)
+    refs = batch.column("reference").take(pa.array(first)).to_pylist()
+    # Common words of all languages in one sorted table: a word counts only for texts of its own language.
+    shares, table, slot = np.zeros((len(refs), COMMON_WORDS + 1)), [], []
+    salt = np.arange(len(refs), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for i, ref in enumerate(refs):
+        if ref:
+            shares[i, :len(ref["common"])] = [w["n"] / ref["size"] for w in ref["common"]]
+            table.append(mix(np.array([w["item"] for w in ref["common"]], np.uint64) + salt[i]))
+            slot.append(np.arange(len(ref["common"])))
+    if not table:
+        return by_class, by_word
+    shares[:, -1] = 1 - shares.sum(axis=1)
+    table, slot = np.concatenate(table), np.concatenate(slot)
+    order, n_words = np.argsort(table), np.diff(off)
+    owner = np.repeat(np.arange(batch.num_rows), n_words)
+    at = found(table[order], mix((hashes >> np.uint64(1)) + salt[code[owner]]))
+    place = owner[at >= 0] * COMMON_WORDS + slot[order[at[at >= 0]]]
+    own = np.bincount(place, minlength=batch.num_rows * COMMON_WORDS).reshape(-1, COMMON_WORDS) / np.maximum(n_words, 1)[:, None]
+    classes = np.array([ref["classes"] if ref else [0] * 6 for ref in refs], float)
+    classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1)
+    known = np.array([ref is not None for ref in refs])[code]
+    by_class[known] = js_distance(histogram / np.maximum(histogram.sum(axis=1), 1)[:, None], classes[code])[known]
+    by_word[known] = js_distance(np.column_stack([own, 1 - own.sum(axis=1)]), shares[code])[known]
+    return by_class, by_word
+
+
+def judge(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """All figures and the verdict for each text; the columns are text, lang and reference."""
+    texts = Texts(batch.column("text"))
     begin, end, off = words(texts)
     hasher, n_words = Hasher(texts.bytes), np.diff(off)
     hashes, histogram = hasher(begin, end), _histogram(texts)
     n_chars, repeated = histogram.sum(axis=1), _repeated_words(hashes, off)
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
-
-    n, size = len(texts), len(refs.vocabulary) + 1
-    at = found(refs.vocabulary, (hashes >> np.uint64(1)).astype(np.int64))
-    owner = np.repeat(np.arange(n), n_words)
-    counts = np.bincount((owner * size + at)[at >= 0], minlength=n * size).reshape(n, size)
-    by_class, by_word = np.zeros((n, len(refs.languages))), np.zeros((n, len(refs.languages)))
-    for i in range(len(refs.languages)):
-        by_class[:, i] = js_distance(histogram / np.maximum(n_chars, 1)[:, None], refs.classes[i])
-        own = counts[:, refs.common[i]] / np.maximum(n_words, 1)[:, None]
-        by_word[:, i] = js_distance(np.column_stack([own, 1 - own.sum(axis=1)]), refs.shares[i])
-    near = (((by_class <= MAX_CLASS_DISTANCE) | (n_chars < MIN_CHARS)[:, None])
-            & ((by_word <= MAX_WORD_DISTANCE) | (n_words < MIN_WORDS)[:, None]))
-    fits = near.any(axis=1) if refs.languages else np.ones(n, bool)
-    nearest = by_class.min(axis=1, initial=1.0), by_word.min(axis=1, initial=1.0)
+    by_class, by_word = _distances(batch, histogram, hashes, off)
+    # Comparisons with NaN are false, so a text without a reference is never far.
+    far = (by_class > MAX_CLASS_DISTANCE) & (n_chars >= MIN_CHARS) | (by_word > MAX_WORD_DISTANCE) & (n_words >= MIN_WORDS)
     return {"n_words": n_words, "word_chars": n_chars, "n_symbols": sums(_IS_SYMBOL[texts.bytes], texts.starts),
             "n_dup_lines": _repeated_lines(texts, hasher), "n_repeat_words": repeated, "base_failed": failed,
-            "kept": ~failed & fits, "class_distance": nearest[0], "word_distance": nearest[1]}
+            "kept": ~failed & ~far, "class_distance": by_class, "word_distance": by_word}
+
 
+def _with_references(docs: DataFrame, refs: DataFrame, text: str, lang: str, **others: Column) -> DataFrame:
+    """The texts with their language and its reference, null if it has none, and the columns ``others``."""
+    plain = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"),
+                        *(c.alias(name) for name, c in others.items()))
+    named = refs.select(F.col("lang").alias("reference_lang"), F.struct(*[c for c in refs.columns if c != "lang"]).alias("reference"))
+    return plain.join(named, F.col("lang").eqNullSafe(F.col("reference_lang")), "left").drop("reference_lang")
 
-def score_quality(docs: DataFrame, refs: References, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with its counts, the distances to the nearest language and the verdict."""
+
+def score_quality(docs: DataFrame, refs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per document with its counts, the distances to its language (null without a reference) and the verdict."""
     def score(batches):
         for batch in chunks(batches):
-            yield pa.RecordBatch.from_pydict({"key": batch.column("key")} | {k: pa.array(v) for k, v in judge(batch.column("text"), refs).items()})
+            yield pa.RecordBatch.from_pydict({"key": batch.column("key")} | {
+                k: pa.array(v, from_pandas=True) for k, v in judge(batch).items()})
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(
+    return _with_references(docs, refs, text, lang, key=F.col(key)).mapInArrow(
         score, f"key {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "base_failed boolean, kept boolean, class_distance double, word_distance double").withColumnRenamed("key", key)
 
 
-def keep_good(docs: DataFrame, refs: References, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, refs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The documents whose verdict is to keep them, with all their columns."""
     def keep(batches):
-        for batch in chunks(batches, text):
-            yield batch.filter(pa.array(judge(batch.column(text), refs)["kept"]))
+        for batch in chunks(batches):
+            yield batch.select(["document"]).filter(pa.array(judge(batch)["kept"]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    whole = _with_references(docs, refs, text, lang, document=F.struct(*[docs[c] for c in docs.columns]))
+    return whole.mapInArrow(keep, whole.select("document").schema).select("document.*")

@@ -15,7 +15,7 @@ from ledgerflow.sources.tables import read_table
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts, distances to the nearest language and the verdict of the quality rules."""
+    """Counts, distances to the document's language and the verdict of the quality rules."""
     docs = read_table(spark, base_dir, "documents")
     return quality.score_quality(docs, quality.learn_references(docs))
 

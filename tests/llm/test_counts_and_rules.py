@@ -1,6 +1,7 @@
 import re
 
 from conftest import WORDS, prose
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import licences, pieces, quality
 
@@ -37,6 +38,19 @@ def test_quality_counts_and_verdicts(corpus, odd_rows):
     assert quality.score_quality(corpus([]), quality.learn_references(corpus([]))).count() == 0
 
 
+def test_documents_of_every_language_are_kept(corpus):
+    greek = prose(50, 300).translate({97 + i: 0x3B1 + i % 24 for i in range(26)})
+    rows = [(i, prose(i, 60)) for i in range(40)] + [(100 + i, prose(i, 600)) for i in range(105)] + [(900, greek)]
+    # A small language in another script, and more than a hundred others.
+    name = F.when(F.col("doc_id") < 100, "xx").when(F.col("doc_id") == 900, "el").otherwise(F.col("doc_id").cast("string"))
+    docs = corpus(rows).withColumn("lang", name)
+    refs = quality.learn_references(docs)
+    assert refs.count() == 106
+    out = {r.doc_id: r for r in quality.score_quality(docs, refs).collect()}
+    assert all(r.kept for r in out.values()) and out[900].word_distance is None and out[204].word_distance == 0
+    assert quality.keep_good(docs, refs).filter("doc_id = 900").first().text == greek
+
+
 def test_distance_is_symmetric_and_bounded():
     import numpy as np
     p, q = np.array([1.0, 0.0]), np.array([0.0, 1.0])
