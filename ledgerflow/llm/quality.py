@@ -4,8 +4,10 @@ Two histograms of a document are compared with those of its language in the
 corpus by Jensen-Shannon distance: classes of characters (small and capital
 letters, digits, other scripts, punctuation, symbols) and the language's most
 common words. A document stays if it is near in both. Short documents have noisy
-histograms, so each comparison has a minimum length. A language with too little
-text to compare with has its documents judged by length and repetition alone.
+histograms, so each comparison has a minimum length, and how far common words may
+be off follows from the language's other documents of that length. A language
+with too little text to compare with has its documents judged by length and
+repetition alone.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ REFERENCE_WORDS = 500
 #: Largest distances (0 to 1) at which a document still counts as text of a language.
 MAX_CLASS_DISTANCE = 0.30
 MAX_WORD_DISTANCE = 0.48
+#: Documents of one length whose word distances show what is usual, and how far above their median a
+#: document may lie, in distances between their quartiles: three standard deviations if they are normal.
+LIMIT_DOCUMENTS = 50
+LIMIT_SPREAD = 2.25
 
 _SMALL, _CAPITAL, _DIGIT, _OTHER_SCRIPT, _PUNCTUATION, _SYMBOL, _NONE = range(7)
 
@@ -72,10 +78,11 @@ def _count_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """What each language looks like, from all documents: (lang, size, classes, common).
+    """What each language looks like, from all documents: (lang, size, classes, common, limits).
 
-    ``size`` is its number of words, ``classes`` its characters by class and
-    ``common`` its most common words with their counts. Word counts are summed
+    ``size`` is its number of words, ``classes`` its characters by class,
+    ``common`` its most common words with their counts and ``limits`` the
+    largest word distance for each length. Word counts are summed
     from slices of the corpus, each of which reports the words that make up at
     least one in 2,000 of its own; a language's 32 most common words lie far
     above that.
@@ -87,9 +94,44 @@ def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         Window.partitionBy("lang", F.col("item") >= 0).orderBy(F.desc("n"), "item")))
     of = lambda item: F.coalesce(F.sum(F.when(F.col("item") == item, F.col("n"))), F.lit(0))
     common = F.collect_list(F.when(F.col("item") >= 0, F.struct("item", "n")))
-    return saved(ranked.filter(f"item < 0 or r <= {COMMON_WORDS}").groupBy("lang")
+    refs = saved(ranked.filter(f"item < 0 or r <= {COMMON_WORDS}").groupBy("lang")
                  .agg(of(-10).alias("size"), F.array(*(of(-1 - k) for k in range(6))).alias("classes"), common.alias("common"))
                  .filter(F.col("size") >= REFERENCE_WORDS), "languages")
+    return saved(refs.join(_word_limits(docs, refs, text, lang), F.col("lang").eqNullSafe(F.col("limits_lang")), "left").drop("limits_lang"),
+                 "language-limits")
+
+
+def _length_class(n_words: np.ndarray) -> np.ndarray:
+    """Number of binary digits: each class reaches to twice the length of the one before."""
+    return np.frexp(n_words.astype(float))[1]
+
+
+def _word_limits(docs: DataFrame, refs: DataFrame, text: str, lang: str) -> DataFrame:
+    """For each language (limits_lang, limits) the largest usual word distance by length class.
+
+    A class with few documents takes the limit of all languages together, or
+    null if these are few, too. The quartiles do not move much with the
+    documents that are no proper text.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            texts = Texts(batch.column("text"))
+            begin, end, off = words(texts)
+            _, by_word = _distances(batch, _histogram(texts), Hasher(texts.bytes)(begin, end), off)
+            at = np.flatnonzero((np.diff(off) >= MIN_WORDS) & ~np.isnan(by_word))
+            yield pa.RecordBatch.from_pydict({"limits_lang": batch.column("lang").take(pa.array(at)),
+                                              "length": pa.array(_length_class(np.diff(off)[at]), pa.int32()), "distance": pa.array(by_word[at])})
+
+    measured = saved(_with_references(docs, refs, text, lang).mapInArrow(measure, "limits_lang string, length int, distance double"), "distances")
+    q = F.percentile_approx("distance", [0.25, 0.5, 0.75], 1000)
+    usual = F.least(F.lit(MAX_WORD_DISTANCE), q[1] + LIMIT_SPREAD * (q[2] - q[0]))
+    enough = F.count("*") >= LIMIT_DOCUMENTS
+    together = measured.groupBy("length").agg(F.when(enough, usual).alias("general"))
+    own = measured.groupBy("limits_lang", "length").agg(F.when(enough, usual).alias("own"))
+    every = refs.select(F.col("lang").alias("of")).crossJoin(together)
+    return (every.join(own, every["of"].eqNullSafe(own["limits_lang"]) & (every["length"] == own["length"]), "left")
+            .groupBy(F.col("of").alias("limits_lang"))
+            .agg(F.sort_array(F.collect_list(F.struct(every["length"], F.coalesce("own", "general").alias("limit")))).alias("limits")))
 
 
 def _histogram(texts: Texts) -> np.ndarray:
@@ -157,6 +199,20 @@ def _distances(batch: pa.RecordBatch, histogram: np.ndarray, hashes: np.ndarray,
     return by_class, by_word
 
 
+def _limits(batch: pa.RecordBatch, n_words: np.ndarray) -> np.ndarray:
+    """The largest word distance at which each text still counts as text of its language.
+
+    Distances fall with length, so a length without a limit takes that of the next shorter one.
+    """
+    _, code, first = distinct(batch.column("lang").dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False))
+    table = np.full((len(first), 64), MAX_WORD_DISTANCE)
+    for i, ref in enumerate(batch.column("reference").take(pa.array(first)).to_pylist()):
+        for step in (ref and ref["limits"]) or ():
+            if step["limit"] is not None:
+                table[i, step["length"]:] = step["limit"]
+    return table[code, _length_class(n_words)]
+
+
 def judge(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """All figures and the verdict for each text; the columns are text, lang and reference."""
     texts = Texts(batch.column("text"))
@@ -167,7 +223,7 @@ def judge(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
     by_class, by_word = _distances(batch, histogram, hashes, off)
     # Comparisons with NaN are false, so a text without a reference is never far.
-    far = (by_class > MAX_CLASS_DISTANCE) & (n_chars >= MIN_CHARS) | (by_word > MAX_WORD_DISTANCE) & (n_words >= MIN_WORDS)
+    far = (by_class > MAX_CLASS_DISTANCE) & (n_chars >= MIN_CHARS) | (by_word > _limits(batch, n_words)) & (n_words >= MIN_WORDS)
     return {"n_words": n_words, "word_chars": n_chars, "n_symbols": sums(_IS_SYMBOL[texts.bytes], texts.starts),
             "n_dup_lines": _repeated_lines(texts, hasher), "n_repeat_words": repeated, "base_failed": failed,
             "kept": ~failed & ~far, "class_distance": by_class, "word_distance": by_word}

@@ -1,3 +1,4 @@
+import random
 import re
 
 from conftest import WORDS, prose
@@ -51,6 +52,19 @@ def test_documents_of_every_language_are_kept(corpus):
     assert quality.keep_good(docs, refs).filter("doc_id = 900").first().text == greek
 
 
+def test_long_text_without_common_words_goes(corpus):
+    # Invented language: every fourth word is one of 32 common ones.
+    def text(seed, n, common=True):
+        rng = random.Random(seed)
+        return " ".join(WORDS[rng.randrange(32)] if common and rng.random() < 0.25 else rng.choice(WORDS[32:]) for _ in range(n))
+
+    clean = [(i, text(i, 150 + 150 * (i % 3))) for i in range(240)]
+    docs = corpus(clean + [(1000 + i, text(1000 + i, n, False)) for i, n in enumerate([300, 400, 9000])])
+    out = {r.doc_id: r for r in quality.score_quality(docs, quality.learn_references(docs)).collect()}
+    assert not any(out[1000 + i].kept or out[1000 + i].base_failed for i in range(3))
+    assert sum(out[k].kept for k, _ in clean) >= 0.98 * len(clean)
+
+
 def test_distance_is_symmetric_and_bounded():
     import numpy as np
     p, q = np.array([1.0, 0.0]), np.array([0.0, 1.0])
