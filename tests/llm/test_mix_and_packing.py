@@ -2,7 +2,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-from conftest import prose
+from conftest import WORDS, prose
 
 from ledgerflow.llm import mixing, packing
 
@@ -75,3 +75,14 @@ def test_related_texts_share_a_sequence():
     rows = list(packing.fill(texts))
     alike = [len({i % 4 for i, _, _ in row}) for row in rows if len(row) > 2]
     assert sum(n == 1 for n in alike) >= len(alike) // 2
+
+
+def test_related_texts_meet_across_the_whole_corpus(corpus, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 20)
+    subject = lambda i: " ".join(np.random.default_rng(i).choice(WORDS[i % 10 * 60:][:60], 150))
+    sequences = defaultdict(list)
+    for r in packing.pack(corpus([(i, subject(i)) for i in range(200)]), packing.read_tokenizer()).collect():
+        sequences[r.sequence_id].append((r.doc_id % 10, r.length))
+    total = sum(n for row in sequences.values() for _, n in row)
+    together = sum(max(sum(n for s, n in row if s == k) for k in range(10)) for row in sequences.values() if len(row) > 1)
+    assert together > 0.7 * total
