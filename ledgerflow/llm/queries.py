@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (context_tree, licences, lines, mixing, packing, pieces, quality, repeats, set_join,
-                            simhash)
+from ledgerflow.llm import (context_tree, filter_audit, licences, lines, mixing, near_vectors, packing, pieces, quality,
+                            repeats, set_join, simhash, vector_codes)
+from ledgerflow.llm.storage import saved
 from ledgerflow.sources.tables import read_table
 
 
@@ -79,3 +80,26 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences; one row per piece."""
     return packing.pack(read_table(spark, base_dir, "documents"), packing.read_tokenizer())
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove, repeat and lose in every order, for each source and step."""
+    judged = filter_audit.judge(read_table(spark, base_dir, "documents"))
+    judged = filter_audit.with_labels(judged, read_table(spark, base_dir, "labels"))
+    return filter_audit.audit(judged, "ABCDE", "part", ["good", "toxic"])
+
+
+def vector_compression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of 16 bytes for each vector, its error, and the error of all vectors with the same label."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    coder = vector_codes.learn(vectors)
+    coded = saved(vector_codes.encode(vectors, coder).select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    total = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(total, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error", F.lit(coder.checksum()).alias("codebooks_sha256")))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links of each vector to near ones, its group, and whether it is the one that stays of the group."""
+    linked = near_vectors.near_links(read_table(spark, base_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
