@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.sequence import bucket_of
+from ledgerflow.functions.text import byte_length
+from ledgerflow.operators.log import range_join
+from ledgerflow.operators.sequence import with_next_position, with_running_sum
 from ledgerflow.schemas import DONE, GTP, IN_FLIGHT, LEDGER_COLUMNS, PENDING, RK, TP
 
 DEFAULT_MIN_SIZE = 100
@@ -78,9 +80,24 @@ def set_range_status(ledger: DataFrame, keys: DataFrame, *, old: int, new: int)
     return j.withColumn("status", F.when(hit, F.lit(new)).otherwise(F.col("status"))).select(*LEDGER_COLUMNS)
 
 
-def claim_ranges(ledger: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Mark each group's next batch in flight (pending rows only)."""
-    return set_range_status(ledger, next_ranges(ledger, limit), old=PENDING, new=IN_FLIGHT)
+def claim_ranges(ledger: DataFrame, keys: DataFrame) -> DataFrame:
+    """Mark the ranges named by ``keys``, such as those of ``next_ranges``, in flight (pending rows only).
+
+    Claiming the same keys again changes nothing.
+    """
+    return set_range_status(ledger, keys, old=PENDING, new=IN_FLIGHT)
+
+
+def plan_batches(ledger: DataFrame, groups: DataFrame, limit: int = DEFAULT_LIMIT, batches: int = 1) -> DataFrame:
+    """Add ``batch``: 1 for the rows of each group's next ``limit`` pending ranges, 2 for those after them, and so on.
+
+    Only the first ``batches`` of each of ``groups`` are numbered; other rows
+    have null. Rows sharing a planned range key share its number, whatever
+    their status.
+    """
+    mine = ledger.join(groups.select("group_id").distinct(), "group_id", "left_semi")
+    planned = next_ranges(mine, limit * batches).withColumn("batch", F.ceil(F.col("rank") / limit).cast("int"))
+    return ledger_rows(ledger).join(planned.select(*RK, "batch"), RK, "left").select(*LEDGER_COLUMNS, "batch")
 
 
 def complete_ranges(ledger: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -194,27 +211,16 @@ def ledger_overlaps(ledger: DataFrame) -> DataFrame:
     """Pairs of distinct ranges of the same group and partition sharing offsets.
 
     With ``a`` the range ordered first, the pair overlaps exactly when ``b``
-    starts inside ``a``. So ``a`` is listed under each offset bucket it
-    touches and ``b`` under the bucket of its start only, which emits each pair
-    once. The bucket width covers the longest range, so ``a`` is listed at most
-    twice and work grows with the ranges per bucket and the overlapping pairs,
-    not with all pairs of a partition.
+    starts inside ``a``. So the starts of all ranges are looked up in the ranges,
+    which emits each pair once; work grows with the ranges and the overlapping
+    pairs, not with all pairs of a partition.
     """
-    from ledgerflow.operators.log import bucket_width_for
     r = ledger.where(F.col("from_offset") < F.col("until_offset")).select(*RK).distinct()
-    span = r.agg(F.max(F.col("until_offset") - F.col("from_offset"))).first()[0] or 0
-    width = bucket_width_for(span)
-    a = r.select(*GTP, F.col("from_offset").alias("from_a"), F.col("until_offset").alias("until_a"),
-                 F.explode(F.sequence(bucket_of("from_offset", width),
-                                      bucket_of(F.col("until_offset") - 1, width))).alias("_lf_b"))
-    b = r.select(*GTP, F.col("from_offset").alias("from_b"), F.col("until_offset").alias("until_b"),
-                 bucket_of("from_offset", width).alias("_lf_b"))
-    j = a.join(b, GTP + ["_lf_b"])
-    first = (F.col("from_a") < F.col("from_b")) | (
-        (F.col("from_a") == F.col("from_b")) & (F.col("until_a") < F.col("until_b")))
-    j = j.where(first & (F.col("from_b") < F.col("until_a")))
-    overlap = F.least("until_a", "until_b") - F.col("from_b")
-    return j.select(*GTP, "from_a", "until_a", "from_b", "until_b", overlap.alias("overlap"))
+    b = r.select(*GTP, F.col("from_offset").alias("offset"), F.col("until_offset").alias("until_b"))
+    j = range_join(b, r, keys=GTP).where((F.col("from_offset") < F.col("offset")) | (F.col("until_offset") < F.col("until_b")))
+    overlap = F.least("until_offset", "until_b") - F.col("offset")
+    return j.select(*GTP, F.col("from_offset").alias("from_a"), F.col("until_offset").alias("until_a"),
+                    F.col("offset").alias("from_b"), "until_b", overlap.alias("overlap"))
 
 
 def ledger_coverage(ledger: DataFrame, width: int = 1 << 20) -> DataFrame:
@@ -224,7 +230,6 @@ def ledger_coverage(ledger: DataFrame, width: int = 1 << 20) -> DataFrame:
     point holds until the next point. The running depth and the next point are
     computed per offset bucket and stitched across buckets.
     """
-    from ledgerflow.operators.sequence import with_next_position, with_running_sum
     r = ledger.where((F.col("from_offset") < F.col("until_offset")) &
                      F.col("status").isin(PENDING, IN_FLIGHT, DONE)).select(*RK).distinct()
     ev = r.select(*GTP, F.col("from_offset").alias("pos"), F.lit(1).alias("d")).unionByName(
@@ -246,8 +251,6 @@ def ledger_coverage(ledger: DataFrame, width: int = 1 << 20) -> DataFrame:
 
 def next_batch_sizes(ledger: DataFrame, log: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Ranges, offsets, records and payload bytes of each group's next batch."""
-    from ledgerflow.operators.log import range_join
-    from ledgerflow.functions.text import byte_length
     batch = next_ranges(ledger, limit)
     recs = log.select(*TP, "offset", F.coalesce(byte_length("value"), F.lit(0)).alias("_lf_vb"))
     hits = range_join(recs, batch.select(*RK)).select(*RK, "offset", "_lf_vb").distinct()

@@ -12,9 +12,9 @@ from ledgerflow.functions.text import decode_utf8
 from ledgerflow.operators.sequence import bucket_of, with_next_position, with_prior_max
 from ledgerflow.schemas import COORD, TP
 
-# Offset bucket width for range joins: close to the default range size, so a
-# range touches one or two buckets and a bucket few ranges.
-RANGE_BUCKET = 1 << 10
+# Offset buckets of range joins are 2^10, 2^14, 2^18, ... offsets wide. The first is close to the
+# default range size.
+FIRST_CLASS, CLASS_STEP = 10, 4
 # Ranges joined by broadcast when there are at most this many of them.
 BROADCAST_RANGES = 200_000
 
@@ -66,51 +66,42 @@ def end_offsets(log: DataFrame, partitions: DataFrame | None = None, topics: lis
     return log.groupBy(*TP).agg((F.max("offset") + 1).alias("end_offset"))
 
 
-def bucket_width_for(max_span: int, floor: int = RANGE_BUCKET) -> int:
-    """The smallest power of two at least ``max_span`` and ``floor``: a range then touches at most two buckets."""
-    w = floor
-    while w < max_span:
-        w <<= 1
-    return w
+def size_class() -> Column:
+    """The size class of a range ``[from_offset, until_offset)``: the narrowest bucket width that covers it."""
+    steps = F.ceil((F.log2((F.col("until_offset") - F.col("from_offset")).cast("double")) - FIRST_CLASS) / CLASS_STEP)
+    return F.pow(F.lit(2.0), F.greatest(steps, F.lit(0)) * CLASS_STEP + FIRST_CLASS).cast("bigint")
 
 
-def range_join(log: DataFrame, ranges: DataFrame, *, broadcast_rows: int = BROADCAST_RANGES,
-               width: int | None = None, known_rows: int | None = None) -> DataFrame:
+def range_join(log: DataFrame, ranges: DataFrame, *, keys: list[str] = TP, broadcast_rows: int = BROADCAST_RANGES,
+               sizes: dict[int, int] | None = None) -> DataFrame:
     """Pair each log row with every range ``[from_offset, until_offset)`` of its partition holding it.
 
-    ``ranges`` carries ``topic, partition, from_offset, until_offset`` and any
-    other columns. Empty or inverted ranges select nothing. Both sides are keyed
-    by (topic, partition, offset bucket), with the bucket width the smallest
-    power of two (at least ``RANGE_BUCKET``) covering the longest range, so
-    each range is listed under at most two buckets and a log row meets only the
-    ranges of its own bucket, not every range of its partition. One small
-    aggregate over the ranges gives their number and longest span. When the
-    listed ranges number at most ``broadcast_rows``, they are broadcast and the
-    log is joined where it is read, without a shuffle; otherwise both sides are
-    shuffled on the bucket key, which also spreads a partition holding much of
-    the log over many tasks. Callers that know the number of ranges and a
-    covering ``width`` pass both and skip the aggregate.
+    ``ranges`` carries ``keys``, ``from_offset``, ``until_offset`` and any other
+    columns. Empty or inverted ranges select nothing. Every range is listed in
+    offset buckets as wide as its own size class, which are two at most, however
+    long other ranges are. A log row looks once into each class that occurs,
+    and there meets only ranges of about the size of its bucket. One small
+    aggregate over the ranges counts them by class; callers that know these
+    counts pass them as ``sizes``. When the listed ranges number at most
+    ``broadcast_rows``, they are broadcast and the log is joined where it is
+    read, without a shuffle; otherwise both sides are shuffled on the bucket,
+    which also spreads a partition holding much of the log over many tasks.
     """
     r = ranges.where(F.col("from_offset") < F.col("until_offset"))
-    r_cols = [c for c in r.columns if c not in TP]
-    l_cols = [c for c in log.columns if c not in TP]
-    clash = set(r_cols) & set(l_cols)
+    clash = {c for c in r.columns if c not in keys} & {c for c in log.columns if c not in keys}
     if clash:
         raise ValueError(f"range and log columns overlap: {sorted(clash)}")
-    if width is not None and known_rows is not None:
-        n, w = known_rows, width
-    else:
-        stats = r.agg(F.count(F.lit(1)).alias("n"),
-                      F.max(F.col("until_offset") - F.col("from_offset")).alias("span")).first()
-        n = stats["n"]
-        w = width if width is not None else bucket_width_for(stats["span"] or 0)
-    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
-    rb = r.withColumn("_lf_b", F.explode(F.sequence(bucket_of("from_offset", w),
-                                                     bucket_of(F.col("until_offset") - 1, w))))
-    if n * 2 <= broadcast_rows:
+    if sizes is None:
+        sizes = {row[0]: row[1] for row in r.groupBy(size_class()).count().collect()}
+    width = F.col("_lf_w")
+    rb = r.withColumn("_lf_w", size_class()).withColumn("_lf_b", F.explode(F.sequence(
+        bucket_of("from_offset", width), bucket_of(F.col("until_offset") - 1, width))))
+    if sum(sizes.values()) * 2 <= broadcast_rows:
         rb = F.broadcast(rb)
-    lb = log.withColumn("_lf_b", bucket_of("offset", w))
-    return lb.join(rb, TP + ["_lf_b"]).where(inside).drop("_lf_b")
+    widths = [F.lit(w).cast("bigint") for w in sorted(sizes) or [1 << FIRST_CLASS]]
+    lb = log.withColumn("_lf_w", widths[0] if len(widths) == 1 else F.explode(F.array(*widths)))
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
+    return lb.withColumn("_lf_b", bucket_of("offset", width)).join(rb, [*keys, "_lf_w", "_lf_b"]).where(inside).drop("_lf_w", "_lf_b")
 
 
 def offset_envelope_filter(ranges_rows, max_partitions: int = 500) -> Column:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = 1 << 20
 
 
-def bucket_of(c, width: int) -> Column:
+def bucket_of(c, width: int | Column) -> Column:
+    """The index of the bucket, ``width`` positions wide, that a position lies in; exact for all 64-bit positions."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.floor(col / F.lit(width)).cast("bigint")
+    width = width if isinstance(width, Column) else F.lit(width)
+    return F.call_function("div", col - F.pmod(col, width), width)
 
 
 def with_next_position(df: DataFrame, keys: list[str], pos: str, out: str,

@@ -1,22 +1,24 @@
-"""Once-only ingestion: an idempotent sink and one ingest increment over the ledger.
-
-An increment, for a set of groups, runs: repair groups with in-flight ranges
-(``recover_ledger``), refill groups with no pending range from their resolved
-start offsets, claim each group's next batch and store that as a state
-version, read the batch's records, decode and transform them, append the ones
-not yet stored (``write_once``), then complete, commit and delete the batch
-and store offsets and ledger together as the next version. A stop at any
-point is repaired by the next increment: it starts from the state before the
-claim, so it picks the same batch again, and the sink drops what a partial
-write already stored.
-
-The batch's ranges are the only data collected to the driver: at most
-``limit`` rows per group. They become a literal offset filter that parquet
-statistics can use to skip row groups, and a broadcast side of the range join.
+"""Once-only ingestion: an idempotent sink, and a service that works through the ledger in batches.
+
+``Ingestion`` repeats two steps. A plan repairs groups that were stopped with
+ranges in flight, refills groups without pending ranges from their resolved
+start offsets, and numbers the next batches of every group. It is stored as one
+state version. Each batch is then claimed, read, decoded, transformed, appended
+once and finished. Claiming and finishing add an empty file each, however large
+the ledger is, and finishing completes the ranges, commits their offsets and
+removes them in one step.
+
+A stop at any point needs no cleaning up. The next start finds a claimed batch
+and runs it again, and the sink drops what the first attempt already stored.
+
+Of the log's size, nothing reaches the driver but one row per partition and
+range size of a batch: the offset interval that it reads. It becomes a literal
+filter by which parquet statistics can skip row groups.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Callable
 
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as led
 from ledgerflow.operators import offsets as offs
-from ledgerflow.operators.log import bucket_width_for, decode_records, offset_envelope_filter, range_join
+from ledgerflow.operators.log import decode_records, offset_envelope_filter, range_join, size_class
 from ledgerflow.plans.state import StateStore
-from ledgerflow.schemas import COORD, DECODED_SCHEMA, DONE, GCOORD, GTP, IN_FLIGHT, PENDING, RK, TP
+from ledgerflow.schemas import COORD, DECODED_SCHEMA, GCOORD, GTP, IN_FLIGHT, PENDING, RK, TP
 from ledgerflow.session import materialize
 from ledgerflow.sources.tables import path_exists
 
@@ -35,6 +37,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 #: Column that names a group's folder in the output table.
 FOLDER = "group_folder"
+#: Batches of each group that one plan numbers. Groups that run out of ranges are refilled by the next plan.
+PLANNED_BATCHES = 50
 
 
 def _existing_output(spark: SparkSession, out_path: str, schema) -> DataFrame | None:
@@ -43,29 +47,42 @@ def _existing_output(spark: SparkSession, out_path: str, schema) -> DataFrame |
     return spark.read.schema(schema).parquet(out_path)
 
 
+def only_new(spark: SparkSession, records: DataFrame, out_path: str, *,
+             prune: F.Column | None = None, groups: list[str] | None = None) -> DataFrame:
+    """The rows of ``records`` whose (group_id, topic, partition, offset) the table lacks, one for each.
+
+    ``prune`` is an optional literal filter on topic, partition and offset that
+    bounds which stored rows are read. The table has a folder for each group;
+    ``groups`` names those of the records when the caller knows them, so that no
+    other folder is read.
+    """
+    once = records.dropDuplicates(GCOORD)
+    stored = _existing_output(spark, out_path, records.select(*GCOORD).schema)
+    if stored is None:
+        return once
+    if groups is not None:
+        stored = stored.where(F.col(FOLDER).isin([f"g-{g}" for g in groups]))
+    if prune is not None:
+        stored = stored.where(prune)
+    return once.join(stored.select(*GCOORD), GCOORD, "left_anti")
+
+
+def append(records: DataFrame, out_path: str) -> None:
+    """Add rows to the output table, each to the folder of its group."""
+    # A folder named by the bare group would turn an empty name into null.
+    folder = F.concat(F.lit("g-"), "group_id")
+    records.withColumn(FOLDER, folder).write.mode("append").partitionBy(FOLDER).parquet(out_path)
+
+
 def write_once(spark: SparkSession, batch: DataFrame, out_path: str, *,
                prune: F.Column | None = None, groups: list[str] | None = None) -> None:
     """Append the rows of ``batch`` whose (group_id, topic, partition, offset) the table lacks.
 
-    ``batch`` must hold those four columns. Rows repeated within the batch are
-    stored once. ``prune`` is an optional literal filter on topic, partition and
-    offset that bounds which stored rows the anti-join reads. A write that
-    stops half way and is run again stores each record once, since the rerun
-    skips what the first attempt committed. The table has a folder
-    for each group, so its rows are read without listing other groups;
-    ``groups`` names the batch's groups when the caller knows them.
+    Rows repeated within the batch are stored once. A write that stops half way
+    and is run again stores each record once, since the rerun skips what the
+    first attempt committed. The options are those of ``only_new``.
     """
-    b = batch.dropDuplicates(GCOORD)
-    existing = _existing_output(spark, out_path, batch.schema)
-    if existing is not None:
-        if groups is None:
-            groups = [r[0] for r in b.select("group_id").distinct().collect()]
-        ex = existing.where(F.col(FOLDER).isin([f"g-{g}" for g in groups]))
-        if prune is not None:
-            ex = ex.where(prune)
-        b = b.join(ex.select(*GCOORD), GCOORD, "left_anti")
-    # A folder named by the bare group would turn an empty name into null.
-    b.withColumn(FOLDER, F.concat(F.lit("g-"), "group_id")).write.mode("append").partitionBy(FOLDER).parquet(out_path)
+    append(only_new(spark, batch, out_path, prune=prune, groups=groups), out_path)
 
 
 def read_output(spark: SparkSession, out_path: str, schema=DECODED_SCHEMA) -> DataFrame:
@@ -76,143 +93,117 @@ def read_output(spark: SparkSession, out_path: str, schema=DECODED_SCHEMA) -> Da
     return ex.select(*schema.fieldNames())
 
 
-def _group_state(groups: DataFrame, ledger: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per group: ``stuck`` (has in-flight rows) and ``pending_after_repair``.
+@dataclass
+class Batch:
+    ranges: DataFrame       # the range keys of a processed batch
+    hits: DataFrame         # the log records inside them, one row per range and delivery
 
-    After a repair, a group's pending rows are its pending and in-flight rows
-    that retention has not wholly expired; a group without in-flight rows is
-    not repaired, so only its pending rows count.
-    """
-    j = ledger.where(F.col("status").isin(PENDING, IN_FLIGHT)).join(
-        bounds.select(*TP, "earliest_offset"), TP, "left")
-    alive = F.col("earliest_offset").isNull() | (F.col("until_offset") > F.col("earliest_offset"))
-    per = j.groupBy("group_id").agg(
-        F.max((F.col("status") == IN_FLIGHT).cast("int")).alias("_lf_stuck"),
-        F.max((F.col("status") == PENDING).cast("int")).alias("_lf_pending"),
-        F.max(alive.cast("int")).alias("_lf_alive"))
-    out = groups.join(per, "group_id", "left")
-    stuck = F.coalesce(F.col("_lf_stuck") == 1, F.lit(False))
-    pending = F.when(stuck, F.col("_lf_alive") == 1).otherwise(F.coalesce(F.col("_lf_pending") == 1, F.lit(False)))
-    return out.select("group_id", stuck.alias("stuck"), pending.alias("pending_after_repair"))
+    def counts(self) -> DataFrame:
+        """One row per range of the batch with the number of records found in it."""
+        found = self.hits.groupBy(F.col("_lf_g").alias("group_id"), *TP, "from_offset", "until_offset").agg(
+            F.count_distinct("offset").alias("records"))
+        return self.ranges.join(found, RK, "left").select(*RK, F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
 
 
-@dataclass
-class IncrementResult:
-    batch: DataFrame        # one row per processed range, with the records found in it
-    ranges: int             # number of batch ranges
-    version: int | None     # state version written at the end, None when there was no work
-
-
-def run_increment(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions: DataFrame,
-                  store: StateStore, out_path: str, *, groups: list[str] | None = None,
-                  transform: Transform | None = None, min_size: int = led.DEFAULT_MIN_SIZE,
-                  max_size: int = led.DEFAULT_MAX_SIZE, limit: int = led.DEFAULT_LIMIT,
-                  fail_after: str | None = None) -> IncrementResult:
-    """Run one ingest increment for ``groups`` (default: every subscribed group).
-
-    Each group works on its own ledger rows and offsets; rows of groups outside
-    ``groups`` are carried over unchanged. ``transform`` maps the decoded batch
-    (group_id, topic, partition, offset, key, value) to the rows to store; it
-    must keep the first four columns and give at most one row per record.
-    ``fail_after`` stops the increment after a step ("claim" or "write"), to
-    exercise recovery.
+class Ingestion:
+    """Ingests one log for many groups into one output table, on the state of one store.
+
+    ``groups`` limits it to some subscribed groups. ``transform`` maps decoded
+    records (group_id, topic, partition, offset, key, value) to the rows to
+    store; it must keep the first four columns and give at most one row per
+    record. One writer per store is assumed. The log's ``bounds`` are read once.
     """
-    subs = subscriptions.select("group_id", "topic").distinct()
-    if groups is not None:
-        subs = subs.where(F.col("group_id").isin(groups))
-    offsets = store.read("offsets", claims=False)
-    ledger = store.read("ledger", claims=False)
-
-    # One small query gives, per subscribed group, whether it has in-flight rows (to repair)
-    # and whether it will still have pending rows after the repair (else it is refilled). The
-    # group lists become literal filters, so each step's plan reads the stored ledger once
-    # instead of nesting the previous step's plan.
-    state = _group_state(subs.select("group_id").distinct(), ledger, bounds).collect()
-    mine = [r.group_id for r in state]
-    in_mine = F.col("group_id").isin(mine)
-    stuck = [r.group_id for r in state if r.stuck]
-    idle = [r.group_id for r in state if not r.pending_after_repair]
-
-    # 1. Repair groups that were stopped with ranges in flight.
-    if stuck:
-        ledger = led.recover_ledger(ledger, bounds, ledger.select("group_id").where(
-            F.col("group_id").isin(stuck)))
-
-    # 2. Refill groups with no pending range, and keep their resolved starts with the offsets.
-    changed = bool(stuck)
-    if idle:
-        starts = offs.current_offsets(subs.where(F.col("group_id").isin(idle)), offsets, bounds,
-                                      "partition_earliest")
-        ledger = led.append_ranges(ledger, led.split_backlog(starts, bounds, min_size, max_size))
-        offsets = offs.upsert_offsets(offsets, starts)
-        changed = True
-
-    # 3. Claim each group's next batch, and store repair, refill and claim as one version. The
-    # changed ledger feeds both the pick and the status change, so it is cached for the write.
-    if changed:
-        ledger = ledger.persist()
-    batch = led.next_ranges(ledger.where(in_mine), limit)
-    store.write(claim=True, offsets=offsets, ledger=led.set_range_status(ledger, batch, old=PENDING, new=IN_FLIGHT))
-    if changed:
-        ledger.unpersist()
-    if fail_after == "claim":
-        raise RuntimeError("stopped after claim")
-
-    offsets, ledger = store.offsets(), store.ledger()
-    claimed = ledger.where(in_mine & (F.col("status") == IN_FLIGHT)).select(*RK).distinct()
-    rows = [r.asDict() for r in claimed.collect()]
-    if not rows:
-        return IncrementResult(spark.createDataFrame([], "group_id string, topic string, partition int, "
-                                                         "from_offset bigint, until_offset bigint, records bigint"),
-                               0, None)
-    ranges = spark.createDataFrame(rows, "group_id string, topic string, partition int, "
-                                         "from_offset bigint, until_offset bigint")
-
-    # 4. Read, decode, transform and store the batch's records once.
-    envelope = offset_envelope_filter(rows)
-    scan = log.select(*COORD, "key", "value").where(envelope)
-    width = bucket_width_for(max(r["until_offset"] - r["from_offset"] for r in rows))
-    hits = range_join(scan, ranges.withColumnRenamed("group_id", "_lf_g"), width=width, known_rows=len(rows))
-    records = decode_records(hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value"))
-    records = records.distinct()
-    out = transform(records) if transform is not None else records
-    write_once(spark, out, out_path, prune=envelope, groups=sorted({r["group_id"] for r in rows}))
-    if fail_after == "write":
-        raise RuntimeError("stopped after write")
-
-    # 5. Complete, commit and delete, stored as one version.
-    ledger = led.set_range_status(ledger, ranges, old=IN_FLIGHT, new=DONE)
-    done = ranges.groupBy(*GTP).agg(F.max("until_offset").alias("until_offset"))
-    offsets = offs.commit_offsets(offsets, done)
-    ledger = led.delete_ranges(ledger, ranges)
-    version = store.write(offsets=offsets, ledger=ledger)
-
-    counts = hits.groupBy(F.col("_lf_g").alias("group_id"), *TP, "from_offset", "until_offset").agg(
-        F.count_distinct("offset").alias("records"))
-    summary = ranges.join(counts, RK, "left").select(
-        *RK, F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
-    return IncrementResult(summary, len(rows), version)
-
-
-def drain(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions: DataFrame,
-          store: StateStore, out_path: str, *, groups: list[str] | None = None,
-          transform: Transform | None = None, min_size: int = led.DEFAULT_MIN_SIZE,
-          max_size: int = led.DEFAULT_MAX_SIZE, limit: int = led.DEFAULT_LIMIT,
-          max_increments: int | None = None) -> int:
-    """Run increments until no group finds work; returns the number that processed a batch.
-
-    The loop stops at the first increment whose refill and pending ranges give
-    no batch for any group. ``max_increments`` is a safety stop that raises
-    rather than returning a partial result. The log does not change while
-    draining, so its bounds are computed once and stored.
+
+    def __init__(self, spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions: DataFrame,
+                 store: StateStore, out_path: str, *, groups: list[str] | None = None, transform: Transform | None = None,
+                 min_size: int = led.DEFAULT_MIN_SIZE, max_size: int = led.DEFAULT_MAX_SIZE, limit: int = led.DEFAULT_LIMIT):
+        self.spark, self.log, self.bounds, self.store, self.out_path = spark, log, materialize(bounds), store, out_path
+        self.groups, self.transform = groups, transform
+        self.min_size, self.max_size, self.limit = min_size, max_size, limit
+        subs = subscriptions.select("group_id", "topic").distinct()
+        self.subscriptions = subs if groups is None else subs.where(F.col("group_id").isin(groups))
+
+    def repair(self) -> None:
+        """Start-up repair of the whole ledger, of all groups; stored only if it changes a row."""
+        ledger = self.store.ledger()
+        lost = ledger.join(self.bounds, TP, "left").where(
+            (F.col("status") == IN_FLIGHT) | (F.least("from_offset", F.col("until_offset") - 1) < F.col("earliest_offset")))
+        if not lost.isEmpty():
+            self.store.write(offsets=self.store.offsets(), ledger=led.recover_ledger(ledger, self.bounds))
+
+    def plan(self, batches: int = PLANNED_BATCHES) -> bool:
+        """Repair stopped groups, refill idle ones and number the next batches; False if there was nothing to do."""
+        offsets, ledger = self.store.offsets(), self.store.ledger()
+        groups = self.subscriptions.select("group_id").distinct()
+        stopped = ledger.where(F.col("status") == IN_FLIGHT).join(groups, "group_id", "left_semi").select("group_id").distinct()
+        ready = led.recover_ledger(ledger, self.bounds, stopped).persist()
+        idle = led.groups_without_pending(ready, groups)
+        starts = offs.current_offsets(self.subscriptions.join(idle, "group_id", "left_semi"), offsets, self.bounds,
+                                      "partition_earliest").persist()
+        filled = led.append_ranges(ready, led.split_backlog(starts, self.bounds, self.min_size, self.max_size)).persist()
+        moved = starts.join(offsets, [*GTP, "committed_offset"], "left_anti")
+        pending = filled.where(F.col("status") == PENDING).join(groups, "group_id", "left_semi")
+        work = not all(df.select("group_id").isEmpty() for df in (pending, moved, stopped))
+        if work:
+            self.store.write(offsets=offs.upsert_offsets(offsets, starts),
+                             ledger=led.plan_batches(filled, groups, self.limit, batches).sortWithinPartitions("batch"))
+        for df in (ready, starts, filled):
+            df.unpersist()
+        return work
+
+    def step(self) -> Batch | None:
+        """Process the next planned batch of all groups; None if the plan has no further one."""
+        number = self.store.marks()[0] + 1
+        ranges = self.store.planned(number)
+        size = ranges.groupBy(*TP, F.when(F.col("from_offset") < F.col("until_offset"), size_class()).alias("size")).agg(
+            F.count("*").alias("n"), F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")).collect()
+        if not size:
+            return None
+        self.store.claim(number)
+        sizes, filled = Counter(), [r.asDict() for r in size if r["size"] is not None]
+        for r in filled:
+            sizes[r["size"]] += r["n"]
+        envelope = offset_envelope_filter(filled)
+        hits = range_join(self.log.select(*COORD, "key", "value").where(envelope), ranges.withColumnRenamed("group_id", "_lf_g"), sizes=sizes)
+        records = hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value")
+        records = decode_records(only_new(self.spark, records, self.out_path, prune=envelope, groups=self.groups))
+        append(self.transform(records) if self.transform else records, self.out_path)
+        self.store.finish(number)
+        return Batch(ranges, hits)
+
+    def run(self) -> int:
+        """Work until no group has a pending range and a refill adds none; returns the number of batches."""
+        done = 0
+        while True:
+            while self.step():
+                done += 1
+            if not self.plan():
+                return done
+
+
+def ingest_next(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions: DataFrame,
+                store: StateStore, out_path: str, **options) -> Batch | None:
+    """Plan and process one batch; one that an earlier run claimed but did not finish is processed as it was.
+
+    The options are those of ``Ingestion``. None if no group has work.
+    """
+    job = Ingestion(spark, log, bounds, subscriptions, store, out_path, **options)
+    finished, claimed = store.marks()
+    if claimed <= finished:
+        job.plan(1)
+    return job.step()
+
+
+def resume(spark: SparkSession, log: DataFrame, bounds: DataFrame, subscriptions: DataFrame, offsets: DataFrame,
+           ledger: DataFrame, store: StateStore, out_path: str, **options) -> int:
+    """Run the whole service: repair the ledger, then ingest until no group has work; returns the number of batches.
+
+    An empty store starts from ``offsets`` and ``ledger``; any other one goes on
+    from its own state, wherever the last run stopped. With nothing to do,
+    nothing is stored. The options are those of ``Ingestion``.
     """
-    bounds = materialize(bounds)
-    n = 0
-    while True:
-        res = run_increment(spark, log, bounds, subscriptions, store, out_path, groups=groups,
-                            transform=transform, min_size=min_size, max_size=max_size, limit=limit)
-        if res.ranges == 0:
-            return n
-        n += 1
-        if max_increments is not None and n >= max_increments:
-            raise RuntimeError(f"backlog not drained after {n} increments")
+    if store.latest("ledger") is None:
+        store.write(offsets=offs.stored_offsets(offsets), ledger=led.ledger_rows(ledger))
+    job = Ingestion(spark, log, bounds, subscriptions, store, out_path, **options)
+    job.repair()
+    return job.run()

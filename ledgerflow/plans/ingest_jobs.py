@@ -19,11 +19,13 @@ from ledgerflow.operators import offsets as offs
 from ledgerflow.plans import ingest
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.state import StateStore
-from ledgerflow.schemas import COORD, GTP, LEDGER_SCHEMA, PENDING, RK, TP
-from ledgerflow.session import materialize, new_run_dir
+from ledgerflow.schemas import COORD, DECODED_SCHEMA, GTP, LEDGER_SCHEMA, PENDING, RK, TP
+from ledgerflow.session import new_run_dir
 
 INGEST_GROUP = "billing-sync"
 
+BATCH_SCHEMA = "group_id string, topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
+
 
 def seeded_store(spark: SparkSession, t: Inputs, name: str, *, empty_ledger: bool = False) -> StateStore:
     """A fresh store whose version 1 holds the offset store and ledger tables."""
@@ -69,9 +71,8 @@ def write_once(spark: SparkSession, base_dir: str) -> DataFrame:
 def _increment(spark: SparkSession, base_dir: str, groups: list[str] | None, name: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     store = seeded_store(spark, t, name)
-    out = new_run_dir(spark, f"{name}-out")
-    res = ingest.run_increment(spark, t.log, materialize(t.bounds), t.subscriptions, store, out, groups=groups)
-    return res.batch
+    batch = ingest.ingest_next(spark, t.log, t.bounds, t.subscriptions, store, new_run_dir(spark, f"{name}-out"), groups=groups)
+    return batch.counts() if batch else spark.createDataFrame([], BATCH_SCHEMA)
 
 
 def ingest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,10 +90,58 @@ def drain_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     store = seeded_store(spark, t, "drain-backlog", empty_ledger=True)
     out = new_run_dir(spark, "drain-backlog-out")
-    ingest.drain(spark, t.log, t.bounds, t.subscriptions, store, out)
+    ingest.Ingestion(spark, t.log, t.bounds, t.subscriptions, store, out).run()
     return ingest.read_output(spark, out)
 
 
+def serve(spark: SparkSession, base_dir: str, state_path: str, out_path: str, **options) -> DataFrame:
+    """Ingest everything that the groups of ``base_dir`` have not read yet; each partition's offset and stored records.
+
+    State and output stay in the given folders. A later call on the same ones,
+    after a stop at any point or with a longer log, continues from them; the
+    offset and ledger tables only start a new state. The options are those of
+    ``ingest.Ingestion``.
+    """
+    t, store = Inputs(spark, base_dir), StateStore(spark, state_path)
+    ingest.resume(spark, t.log, t.bounds, t.subscriptions, t.offsets, t.ledger, store, out_path, **options)
+    stored = ingest.read_output(spark, out_path, STORED_KEYS).groupBy(*GTP).agg(F.count("*").alias("records"))
+    return store.offsets().join(stored, GTP, "left").select(*GTP, "committed_offset", F.coalesce("records", F.lit(0)).alias("records"))
+
+
+def resume_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole service from the stored offsets and ledger until no group has work."""
+    run = new_run_dir(spark, "resume-ingest")
+    return serve(spark, base_dir, f"{run}/state", f"{run}/out")
+
+
+# Every group first reads its repaired open ranges (p), which moves its offsets (c). It is then refilled
+# from there (s), but for ranges that the ledger still holds as done or invalid (z).
+RESUME_INGEST_SQL = """
+WITH b AS (SELECT topic, "partition", min("offset") AS e, max("offset") + 1 AS n FROM log_records GROUP BY 1, 2),
+sub AS (SELECT DISTINCT group_id, topic FROM subscriptions),
+l AS (SELECT l.group_id, l.topic, l."partition", greatest(l.from_offset, coalesce(b.e, l.from_offset)) AS f, l.until_offset AS u, l.status
+      FROM offset_ledger l LEFT JOIN b ON b.topic = l.topic AND b."partition" = l."partition" WHERE NOT coalesce(l.until_offset <= b.e, false)),
+p AS (SELECT DISTINCT group_id, topic, "partition", f, u FROM l WHERE status IN (0, 1) AND group_id IN (SELECT group_id FROM sub)),
+z AS (SELECT group_id, topic, "partition", f, u FROM l EXCEPT SELECT * FROM p),
+m AS (SELECT group_id, topic, "partition", max(u) AS u FROM p GROUP BY ALL),
+c AS (SELECT group_id, topic, "partition", greatest(o.committed_offset, m.u) AS c
+      FROM consumer_offsets o FULL JOIN m USING (group_id, topic, "partition")),
+s AS (SELECT sub.group_id, b.topic, b."partition", b.n, greatest(b.e, coalesce(c.c, b.e)) AS s
+      FROM sub JOIN b USING (topic) LEFT JOIN c ON c.group_id = sub.group_id AND c.topic = b.topic AND c."partition" = b."partition"),
+i AS (SELECT *, unnest(range(s, n, 1000)) AS f FROM s WHERE n - s > 100),
+a AS (SELECT group_id, topic, "partition", f, least(f + 1000, n) AS u FROM i WHERE least(f + 1000, n) - f > 100 EXCEPT SELECT * FROM z),
+t AS (SELECT group_id, topic, "partition", greatest(any_value(s.s), max(a.u)) AS u FROM s LEFT JOIN a USING (group_id, topic, "partition") GROUP BY ALL),
+r AS (SELECT * FROM p UNION SELECT * FROM a),
+d AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records),
+k AS (SELECT r.group_id, r.topic, r."partition", count(DISTINCT d."offset") AS records
+      FROM r JOIN d ON d.topic = r.topic AND d."partition" = r."partition" AND d."offset" >= r.f AND d."offset" < r.u GROUP BY ALL)
+SELECT group_id, topic, "partition", coalesce(t.u, c.c) AS committed_offset, coalesce(k.records, 0) AS records
+FROM c FULL JOIN t USING (group_id, topic, "partition") LEFT JOIN k USING (group_id, topic, "partition")
+"""
+
+
+STORED_KEYS = T.StructType(DECODED_SCHEMA.fields[:4])
+
 PAYLOAD_FIELDS_SCHEMA = T.StructType([
     T.StructField("group_id", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -120,7 +169,7 @@ def ingest_with_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     store = seeded_store(spark, t, "ingest-transform")
     out = new_run_dir(spark, "ingest-transform-out")
-    ingest.drain(spark, t.log, t.bounds, t.subscriptions, store, out, transform=payload_fields)
+    ingest.Ingestion(spark, t.log, t.bounds, t.subscriptions, store, out, transform=payload_fields).run()
     return ingest.read_output(spark, out, PAYLOAD_FIELDS_SCHEMA)
 
 

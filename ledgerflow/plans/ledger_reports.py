@@ -71,7 +71,8 @@ SELECT group_id, CAST(rk AS INTEGER) AS rank, topic, "partition", from_offset, u
 
 
 def claim_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return led.claim_ranges(Inputs(spark, base_dir).ledger, 10)
+    ledger = Inputs(spark, base_dir).ledger
+    return led.claim_ranges(ledger, led.next_ranges(ledger, 10))
 
 
 CLAIM_RANGES_SQL = "WITH " + _NEXT + """

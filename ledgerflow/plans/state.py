@@ -7,21 +7,33 @@ empty ``_COMMITTED`` file only after all of its tables are written. Readers
 take, for each table, the newest committed version that holds it. A job that
 dies half way leaves an uncommitted folder that no reader sees; the next write
 takes a higher number. Reading a version back also cuts the plan's lineage.
+
+A ledger changes with every ingested batch, but need not be written each time.
+Its rows carry the number of the batch that they are planned for, and an empty
+file beside the table says that a batch is claimed or finished. ``ledger`` and
+``offsets`` fold these marks into what they return: a claimed batch is in
+flight, a finished one is gone and has moved the offsets. The next version
+that holds a ledger starts without marks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.schemas import LEDGER_SCHEMA, OFFSETS_SCHEMA
+from ledgerflow.operators.offsets import commit_offsets
+from ledgerflow.schemas import IN_FLIGHT, LEDGER_COLUMNS, LEDGER_SCHEMA, OFFSETS_SCHEMA, PENDING, RK
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import list_children, path_exists
 
 MARKER = "_COMMITTED"
-CLAIM = "_CLAIM"
+CLAIMED = "claimed-"
+FINISHED = "finished-"
 
-EMPTY_SCHEMAS = {"offsets": OFFSETS_SCHEMA, "ledger": LEDGER_SCHEMA}
+#: The stored ledger: rows without a batch number wait for the next plan.
+PLANNED_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("batch", T.IntegerType(), True)])
+EMPTY_SCHEMAS = {"offsets": OFFSETS_SCHEMA, "ledger": PLANNED_SCHEMA}
 
 
 def _version_number(name: str) -> int | None:
@@ -46,64 +58,81 @@ class StateStore:
         nums = (_version_number(n) for n in list_children(self.spark, self.root))
         return sorted(n for n in nums if n is not None)
 
-    def committed_versions(self) -> list[int]:
-        return [n for n in self._all_versions()
-                if path_exists(self.spark, f"{self.root}/v{n:08d}/{MARKER}")]
-
-    def _table_path(self, version: int, name: str) -> str:
-        return f"{self.root}/v{version:08d}/{name}"
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/v{version:08d}"
 
-    def latest(self, name: str, claims: bool = True) -> str | None:
-        """Path of table ``name`` in the newest committed version holding it.
+    def committed_versions(self) -> list[int]:
+        return [n for n in self._all_versions() if path_exists(self.spark, f"{self._folder(n)}/{MARKER}")]
 
-        Without ``claims``, versions that only claim a batch are passed over.
+    def latest(self, name: str) -> int | None:
+        """The newest committed version holding table ``name``.
 
         Versions are checked newest first, so a read costs a few file-system
         lookups however many versions the store holds.
         """
         for n in reversed(self._all_versions()):
-            p = self._table_path(n, name)
-            if path_exists(self.spark, f"{self.root}/v{n:08d}/{MARKER}") and path_exists(self.spark, p):
-                if claims or not path_exists(self.spark, f"{self.root}/v{n:08d}/{CLAIM}"):
-                    return p
+            if path_exists(self.spark, f"{self._folder(n)}/{MARKER}") and path_exists(self.spark, f"{self._folder(n)}/{name}"):
+                return n
         return None
 
-    def read(self, name: str, schema: T.StructType | None = None, claims: bool = True) -> DataFrame:
-        """The newest committed copy of ``name``; an empty frame of ``schema`` if there is none."""
-        p = self.latest(name, claims)
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The newest committed copy of ``name`` as written; an empty frame of ``schema`` if there is none."""
+        n = self.latest(name)
         schema = schema or EMPTY_SCHEMAS.get(name)
-        if p is None:
+        if n is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed table {name!r} under {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(p)
-
-    def offsets(self) -> DataFrame:
-        return self.read("offsets")
-
-    def ledger(self) -> DataFrame:
-        return self.read("ledger")
-
-    def write(self, claim: bool = False, **tables: DataFrame) -> int:
-        """Write the given tables as one new committed version and return its number.
+        return reader.parquet(f"{self._folder(n)}/{name}")
 
-        A ``claim`` says which batch is under way; a later increment starts from
-        the version before it.
-        """
+    def write(self, **tables: DataFrame) -> int:
+        """Write the given tables as one new committed version and return its number."""
         existing = self._all_versions()
         n = (existing[-1] + 1) if existing else 1
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(self._table_path(n, name))
-        if claim:
-            self._touch(f"{self.root}/v{n:08d}/{CLAIM}")
-        self._touch(f"{self.root}/v{n:08d}/{MARKER}")
+            df.write.mode("errorifexists").parquet(f"{self._folder(n)}/{name}")
+        self._touch(f"{self._folder(n)}/{MARKER}")
         return n
 
+    def marks(self) -> tuple[int, int]:
+        """The last finished and the last claimed batch of the newest ledger, 0 for none."""
+        n = self.latest("ledger")
+        names = [] if n is None else list_children(self.spark, self._folder(n))
+        last = lambda mark: max((int(f[len(mark):]) for f in names if f.startswith(mark)), default=0)
+        return last(FINISHED), last(CLAIMED)
+
+    def claim(self, batch: int) -> None:
+        """Mark a planned batch as being read. Claiming it again changes nothing."""
+        self._touch(f"{self._folder(self.latest('ledger'))}/{CLAIMED}{batch:08d}")
+
+    def finish(self, batch: int) -> None:
+        """In one step, mark a batch as done, commit its offsets and remove its ranges."""
+        self._touch(f"{self._folder(self.latest('ledger'))}/{FINISHED}{batch:08d}")
+
+    def planned(self, batch: int) -> DataFrame:
+        """The range keys of one planned batch; only its row groups are read."""
+        rows = self.read("ledger").where((F.col("batch") == batch) & (F.col("status") == PENDING))
+        return rows.select(*RK).distinct()
+
+    def ledger(self) -> DataFrame:
+        """The ledger as it stands, marks applied."""
+        finished, claimed = self.marks()
+        rows = self.read("ledger").where(F.col("batch").isNull() | (F.col("batch") > finished))
+        in_flight = (F.col("batch") <= claimed) & (F.col("status") == PENDING)
+        return rows.withColumn("status", F.when(in_flight, F.lit(IN_FLIGHT)).otherwise(F.col("status"))).select(*LEDGER_COLUMNS)
+
+    def offsets(self) -> DataFrame:
+        """The offsets as they stand, moved by the finished batches unless they were written after the ledger."""
+        offsets, finished = self.read("offsets"), self.marks()[0]
+        if not finished or self.latest("offsets") > self.latest("ledger"):
+            return offsets
+        return commit_offsets(offsets, self.read("ledger").where((F.col("batch") <= finished) & (F.col("status") == PENDING)))
+
     def _touch(self, path: str) -> None:
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        fs.create(p, False).close()
+        fs.create(p, True).close()

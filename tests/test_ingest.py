@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import bounds, distinct_log, partition_earliest_starts, rows, sorted_rows, utf8
+from helpers import bounds, distinct_log, duck, partition_earliest_starts, rows, sorted_rows, utf8
 from ledgerflow.operators import offsets as offs
 from ledgerflow.plans import ingest, ingest_jobs
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.state import StateStore
-from ledgerflow.schemas import LEDGER_SCHEMA, OFFSETS_SCHEMA
+from ledgerflow.schemas import GCOORD, LEDGER_SCHEMA, OFFSETS_SCHEMA
 from ledgerflow.session import new_run_dir
 
 
@@ -32,22 +32,49 @@ def expected_drain(folder):
     return sorted_rows(out), final
 
 
-def _drain(spark, folder, fail_after=None, limit=10):
+class Stop(Exception):
+    """Raised by ``stopping`` in place of a crash."""
+
+
+def stopping(monkeypatch, owner, name, before):
+    """Make the first call of ``owner.name`` stop the job, before or after its work."""
+    real = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if not before:
+            real(*args, **kwargs)
+        raise Stop
+
+    monkeypatch.setattr(owner, name, stop)
+
+
+#: Moments at which a batch can stop: planned, claimed, written, finished.
+STOPS = {"plan": (StateStore, "claim", True), "claim": (StateStore, "claim", False), "write": (ingest, "append", False),
+         "finish": (StateStore, "finish", False)}
+
+
+def _stopped(monkeypatch, moment, run):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stopping(patch, *STOPS[moment])
+        run()
+
+
+def _drain(spark, folder, monkeypatch=None, stop=None, limit=10):
     t = Inputs(spark, folder)
     store = ingest_jobs.seeded_store(spark, t, "test-drain", empty_ledger=True)
     out = new_run_dir(spark, "test-drain-out")
-    if fail_after:
-        with pytest.raises(RuntimeError):
-            ingest.run_increment(spark, t.log, t.bounds, t.subscriptions, store, out, fail_after=fail_after)
-    ingest.drain(spark, t.log, t.bounds, t.subscriptions, store, out, limit=limit, max_increments=100)
+    job = lambda: ingest.Ingestion(spark, t.log, t.bounds, t.subscriptions, store, out, limit=limit)
+    if stop:
+        _stopped(monkeypatch, stop, job().run)
+    job().run()
     return store, ingest.read_output(spark, out)
 
 
-@pytest.mark.parametrize("fail_after", [None, "claim", "write"])
-def test_drain_matches_covered_intervals(spark, data_root, fail_after):
+@pytest.mark.parametrize("stop", [None, "claim", "write"])
+def test_drain_matches_covered_intervals(spark, data_root, monkeypatch, stop):
     folder = f"{data_root}/odd"
     want, final = expected_drain(folder)
-    store, out = _drain(spark, folder, fail_after)
+    store, out = _drain(spark, folder, monkeypatch, stop)
     assert rows(out) == want
     assert store.ledger().count() == 0
     got = {(r.group_id, r.topic, r.partition): r.committed_offset for r in store.offsets().collect()}
@@ -73,8 +100,7 @@ def test_ingest_batch_effects(spark, data_root):
     t = Inputs(spark, folder)
     store = ingest_jobs.seeded_store(spark, t, "test-batch")
     out = new_run_dir(spark, "test-batch-out")
-    res = ingest.run_increment(spark, t.log, t.bounds, t.subscriptions, store, out, groups=["billing-sync"])
-    batch = res.batch.collect()
+    batch = ingest.ingest_next(spark, t.log, t.bounds, t.subscriptions, store, out, groups=["billing-sync"]).counts().collect()
     assert batch and all(r.group_id == "billing-sync" for r in batch)
     ledger = store.ledger()
     keys = {(r.topic, r.partition, r.from_offset, r.until_offset) for r in batch}
@@ -113,7 +139,7 @@ def test_write_once_replay_and_partial_write(spark, data_root):
     assert got.select("topic", "partition", "offset").distinct().count() == n
 
 
-def test_rerun_after_a_stop_repeats_the_batch(spark):
+def test_rerun_after_a_stop_repeats_the_batch(spark, monkeypatch):
     """The first pending range has expired, so a repair would drop it and change the pick."""
     log = spark.createDataFrame([("t", 0, o, b"k", b"v") for o in range(100, 500)],
                                 "topic string, partition int, offset long, key binary, value binary")
@@ -122,12 +148,49 @@ def test_rerun_after_a_stop_repeats_the_batch(spark):
     ledger = spark.createDataFrame([("g", "t", 0, a, a + 100, 0) for a in (0, 100, 200)], LEDGER_SCHEMA)
     offsets = spark.createDataFrame([("g", "t", 0, 0)], OFFSETS_SCHEMA)
     results = []
-    for stop in (None, "claim", "write"):
+    for stop in (None, "plan", "claim", "write"):
         store, out = StateStore.fresh(spark, "test-rerun"), new_run_dir(spark, "test-rerun-out")
         store.write(offsets=offsets, ledger=ledger)
+        run = lambda: ingest.ingest_next(spark, log, bounds_, subs, store, out, limit=2)
         if stop:
-            with pytest.raises(RuntimeError):
-                ingest.run_increment(spark, log, bounds_, subs, store, out, limit=2, fail_after=stop)
-        ingest.run_increment(spark, log, bounds_, subs, store, out, limit=2)
+            _stopped(monkeypatch, stop, run)
+        run()
         results.append((rows(ingest.read_output(spark, out)), rows(store.offsets()), rows(store.ledger())))
-    assert results[0] == results[1] == results[2] and len(results[0][0]) == 100
+    assert results[0] == results[1] == results[2] == results[3] and len(results[0][0]) == 100
+
+
+@pytest.mark.parametrize("scale, limit", [("odd", 4), ("sf0.01", 10)])
+def test_service_equals_its_sql_and_a_second_start_stores_nothing(spark, data_root, scale, limit):
+    tables, run = f"{data_root}/{scale}", new_run_dir(spark, "test-service")
+    serve = lambda: rows(ingest_jobs.serve(spark, tables, f"{run}/state", f"{run}/out", limit=limit))
+    first = serve()
+    assert first == duck(tables, ingest_jobs.RESUME_INGEST_SQL)
+    versions = StateStore(spark, f"{run}/state").committed_versions()
+    assert serve() == first and StateStore(spark, f"{run}/state").committed_versions() == versions
+
+
+@pytest.mark.parametrize("moment", STOPS)
+def test_service_continues_after_a_stop(spark, data_root, monkeypatch, moment):
+    folder, run = f"{data_root}/odd", new_run_dir(spark, "test-service-stop")
+    serve = lambda: ingest_jobs.serve(spark, folder, f"{run}/state", f"{run}/out")
+    _stopped(monkeypatch, moment, serve)
+    assert rows(serve()) == duck(folder, ingest_jobs.RESUME_INGEST_SQL)
+    out = ingest.read_output(spark, f"{run}/out")
+    assert out.select(*GCOORD).distinct().count() == out.count()
+
+
+def test_a_batch_adds_only_marks_to_the_state(spark):
+    """Ten batches planned at once leave one version behind, whatever is stored beside them."""
+    log = spark.range(1000).selectExpr("'t' as topic", "0 as partition", "id as offset", "cast('k' as binary) as key", "cast(null as binary) as value")
+    ledger = spark.createDataFrame([("g", "t", 0, a, a + 50, 0) for a in range(0, 1000, 50)] + [("h", "t", 0, 5, 10, 2)], LEDGER_SCHEMA)
+    store, out = StateStore.fresh(spark, "test-marks"), new_run_dir(spark, "test-marks-out")
+    store.write(offsets=spark.createDataFrame([], OFFSETS_SCHEMA), ledger=ledger)
+    bounds_ = spark.createDataFrame([("t", 0, 0, 1000)], "topic string, partition int, earliest_offset long, end_offset long")
+    subs = spark.createDataFrame([("g", "t")], "group_id string, topic string")
+    job = ingest.Ingestion(spark, log, bounds_, subs, store, out, limit=2)
+    assert job.plan() and store.committed_versions() == [1, 2]
+    for i in range(10):
+        assert job.step().ranges.count() == 2
+        assert rows(store.offsets()) == [("g", "t", 0, 100 * (i + 1))] and store.ledger().count() == 19 - 2 * i
+    assert job.step() is None and store.committed_versions() == [1, 2] and ingest.read_output(spark, out).count() == 1000
+    assert rows(store.ledger()) == [("h", "t", 0, 5, 10, 2)]

@@ -23,7 +23,7 @@ def test_batch_read_pushes_offset_bounds(spark, data_root):
     t = Inputs(spark, f"{data_root}/sf0.001")
     rows = [dict(topic="orders.events", partition=1, from_offset=100, until_offset=1100)]
     scan = t.log.select("topic", "partition", "offset", "key", "value").where(offset_envelope_filter(rows))
-    plan = _plan(range_join(scan, spark.createDataFrame(rows), width=1024, known_rows=1))
+    plan = _plan(range_join(scan, spark.createDataFrame(rows), sizes={1024: 1}))
     assert "GreaterThanOrEqual(offset,100)" in plan and "LessThan(offset,1100)" in plan
     assert "BroadcastHashJoin" in plan
 

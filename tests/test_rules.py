@@ -132,8 +132,10 @@ def test_recover_for_some_groups_leaves_others(spark):
 
 def test_claim_complete_delete(spark):
     ledger = _ledger(spark)
-    claimed = led.claim_ranges(ledger, 2)
-    assert rows(led.claim_ranges(claimed, 2).where(F.col("status") == 1)) != []
+    keys = led.next_ranges(ledger, 2)
+    claimed = led.claim_ranges(ledger, keys)
+    assert rows(claimed) != rows(ledger.select(claimed.columns))
+    assert rows(led.claim_ranges(claimed, keys)) == rows(claimed)
     assert claimed.count() == ledger.count()
     done = led.complete_ranges(claimed)
     changed = {r for r in rows(done)} - {r for r in rows(claimed)}
