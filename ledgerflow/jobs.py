@@ -8,11 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (changelog_jobs, ingest_jobs, ledger_reports, load_jobs, log_reports,
-                              offset_reports, stream_jobs)
+                              offset_reports, payment_jobs, stream_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (log_reports, offset_reports, ledger_reports, ingest_jobs, load_jobs, changelog_jobs, stream_jobs)
+_MODULES = (log_reports, offset_reports, ledger_reports, ingest_jobs, load_jobs, changelog_jobs, payment_jobs,
+            stream_jobs)
 
 
 def catalogue() -> dict[str, Job]:

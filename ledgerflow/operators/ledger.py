@@ -179,6 +179,22 @@ def refill_ledger(ledger: DataFrame, starts: DataFrame, bounds: DataFrame,
     return append_ranges(ledger, ranges)
 
 
+def ready_ledger(ledger: DataFrame, groups: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The ledger from which ``groups`` take their next ranges: those stopped with ranges in flight are repaired."""
+    stopped = ledger.where(F.col("status") == IN_FLIGHT).join(groups, "group_id", "left_semi")
+    return recover_ledger(ledger, bounds, stopped)
+
+
+def batch_envelopes(ledger: DataFrame, groups: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Per group and partition, the offset interval that the group's next batch lies in.
+
+    Ranges without offsets keep their place in the batch, but widen nothing.
+    """
+    batch = next_ranges(ledger.join(groups.select("group_id"), "group_id", "left_semi"), limit)
+    return batch.where("from_offset < until_offset").groupBy(*GTP).agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+
+
 def invalid_reason():
     """First rule a ledger row breaks, or null: negative start, empty or inverted range, unknown status."""
     return (F.when(F.col("from_offset") < 0, F.lit("negative_offset"))

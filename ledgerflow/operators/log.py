@@ -69,7 +69,7 @@ def end_offsets(log: DataFrame, partitions: DataFrame | None = None, topics: lis
 def size_class() -> Column:
     """The size class of a range ``[from_offset, until_offset)``: the narrowest bucket width that covers it."""
     steps = F.ceil((F.log2((F.col("until_offset") - F.col("from_offset")).cast("double")) - FIRST_CLASS) / CLASS_STEP)
-    return F.pow(F.lit(2.0), F.greatest(steps, F.lit(0)) * CLASS_STEP + FIRST_CLASS).cast("bigint")
+    return F.pow(F.lit(2.0), F.least(F.greatest(steps, F.lit(0)) * CLASS_STEP + FIRST_CLASS, F.lit(62))).cast("bigint")
 
 
 def range_join(log: DataFrame, ranges: DataFrame, *, keys: list[str] = TP, broadcast_rows: int = BROADCAST_RANGES,

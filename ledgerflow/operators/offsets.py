@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.segments import totals_from
 from ledgerflow.operators.sequence import with_prior_max
-from ledgerflow.schemas import GTP, TP
+from ledgerflow.schemas import COORD, GTP, TP
 
 EARLIEST_NAMES = ("smallest", "earliest")
 LATEST_NAMES = ("largest", "latest")
@@ -244,19 +245,11 @@ def unread_record_counts(subscriptions: DataFrame, offsets: DataFrame, bounds: D
     Records are distinct offsets at or above the start; in compacted topics and
     across gaps they are fewer than the lag.
     """
-    from ledgerflow.operators.log import range_join
-    starts = current_offsets(subscriptions, offsets, bounds, "partition_earliest").join(
-        bounds.select(*TP, "end_offset"), TP)
-    ranges = starts.select(*TP, F.col("group_id").alias("_lf_g"),
-                           F.col("committed_offset").alias("from_offset"),
-                           F.col("end_offset").alias("until_offset"))
-    offs = log.select(*TP, "offset").distinct()
-    counts = range_join(offs, ranges).groupBy(F.col("_lf_g").alias("group_id"), *TP).agg(
-        F.count(F.lit(1)).alias("unread_records"))
-    out = starts.join(counts, GTP, "left")
-    return out.select(*GTP, F.col("committed_offset").alias("start_offset"), "end_offset",
-                      (F.col("end_offset") - F.col("committed_offset")).alias("lag_offsets"),
-                      F.coalesce("unread_records", F.lit(0)).cast("bigint").alias("unread_records"))
+    starts = current_offsets(subscriptions, offsets, bounds, "partition_earliest").join(bounds.select(*TP, "end_offset"), TP).select(
+        *GTP, F.col("committed_offset").alias("start_offset"), "end_offset")
+    unread = totals_from(log.select(*COORD).distinct(), starts, sums={"unread_records": F.lit(1)})
+    return starts.join(unread, [*TP, "start_offset"]).select(
+        *GTP, "start_offset", "end_offset", (F.col("end_offset") - F.col("start_offset")).alias("lag_offsets"), "unread_records")
 
 
 def subscription_check(subscriptions: DataFrame, topics: DataFrame, groups: DataFrame,

@@ -93,6 +93,12 @@ def read_output(spark: SparkSession, out_path: str, schema=DECODED_SCHEMA) -> Da
     return ex.select(*schema.fieldNames())
 
 
+def idle_starts(subscriptions: DataFrame, offsets: DataFrame, ledger: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Where the subscribed groups without a pending range resume, per partition."""
+    idle = led.groups_without_pending(ledger, subscriptions)
+    return offs.current_offsets(subscriptions.join(idle, "group_id", "left_semi"), offsets, bounds, "partition_earliest")
+
+
 @dataclass
 class Batch:
     ranges: DataFrame       # the range keys of a processed batch
@@ -135,11 +141,9 @@ class Ingestion:
         """Repair stopped groups, refill idle ones and number the next batches; False if there was nothing to do."""
         offsets, ledger = self.store.offsets(), self.store.ledger()
         groups = self.subscriptions.select("group_id").distinct()
-        stopped = ledger.where(F.col("status") == IN_FLIGHT).join(groups, "group_id", "left_semi").select("group_id").distinct()
-        ready = led.recover_ledger(ledger, self.bounds, stopped).persist()
-        idle = led.groups_without_pending(ready, groups)
-        starts = offs.current_offsets(self.subscriptions.join(idle, "group_id", "left_semi"), offsets, self.bounds,
-                                      "partition_earliest").persist()
+        stopped = ledger.where(F.col("status") == IN_FLIGHT).join(groups, "group_id", "left_semi")
+        ready = led.ready_ledger(ledger, groups, self.bounds).persist()
+        starts = idle_starts(self.subscriptions, offsets, ready, self.bounds).persist()
         filled = led.append_ranges(ready, led.split_backlog(starts, self.bounds, self.min_size, self.max_size)).persist()
         moved = starts.join(offsets, [*GTP, "committed_offset"], "left_anti")
         pending = filled.where(F.col("status") == PENDING).join(groups, "group_id", "left_semi")

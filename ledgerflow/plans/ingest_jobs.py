@@ -20,7 +20,7 @@ from ledgerflow.plans import ingest
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.state import StateStore
 from ledgerflow.schemas import COORD, DECODED_SCHEMA, GTP, LEDGER_SCHEMA, PENDING, RK, TP
-from ledgerflow.session import new_run_dir
+from ledgerflow.session import materialize, new_run_dir
 
 INGEST_GROUP = "billing-sync"
 
@@ -85,6 +85,15 @@ def ingest_batch_all_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return _increment(spark, base_dir, None, "ingest-batch-all")
 
 
+def ingest_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The offset interval of each partition that a group's next batch will read; nothing is claimed or stored."""
+    t = Inputs(spark, base_dir)
+    groups = t.subscriptions.select("group_id").distinct()
+    ready = materialize(led.ready_ledger(led.ledger_rows(t.ledger), groups, t.bounds))
+    starts = ingest.idle_starts(t.subscriptions, t.offsets, ready, t.bounds)
+    return led.batch_envelopes(led.append_ranges(ready, led.split_backlog(starts, t.bounds)), groups)
+
+
 def drain_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Increments for every subscribed group from an empty ledger until none finds work; the output table."""
     t = Inputs(spark, base_dir)
@@ -219,3 +228,6 @@ GROUP BY ALL
 
 INGEST_BATCH_SQL = ("SELECT * FROM (" + INGEST_BATCH_ALL_GROUPS_SQL + ") q WHERE group_id = '"
                     + INGEST_GROUP + "'")
+
+INGEST_ENVELOPES_SQL = """SELECT group_id, topic, "partition", min(from_offset) AS from_offset, max(until_offset) AS until_offset
+FROM (""" + INGEST_BATCH_ALL_GROUPS_SQL + ") q WHERE from_offset < until_offset GROUP BY 1, 2, 3"

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import offsets as offs
+from ledgerflow.operators import segments
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.state import StateStore
+from ledgerflow.schemas import GTP, TP
+from ledgerflow.session import new_run_dir
 
 RESET_GROUP = "warehouse-loader"
 RESET_TARGET = "smallest"
@@ -53,12 +56,11 @@ SELECT group_id, topic, "partition", CASE WHEN c IS NULL THEN e ELSE greatest(c,
 
 
 def current_offsets_with_reset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resume offsets under each group's reset policy; groups with unknown policies are left out.
-
-    ``reset_policy_rejections`` lists the groups left out.
-    """
+    """Resume offsets under each group's reset policy; groups with unknown policies are written to a table of rejections."""
     t = Inputs(spark, base_dir)
-    return offs.current_offsets_with_reset(t.subscriptions, t.offsets, t.bounds, t.groups).offsets
+    resolved = offs.current_offsets_with_reset(t.subscriptions, t.offsets, t.bounds, t.groups)
+    resolved.rejected.write.parquet(new_run_dir(spark, "rejected-reset-policies"))
+    return resolved.offsets
 
 
 def reset_policy_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,3 +305,44 @@ def lag_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast each group's lag per topic for the next hours from produce and commit rates."""
     t = Inputs(spark, base_dir)
     return offs.lag_forecast(t.log, t.offsets, t.commits, t.bounds)
+
+
+def delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long records wait until a group commits them, per group and topic."""
+    t = Inputs(spark, base_dir)
+    return segments.delivery_delay(t.log, t.commits)
+
+
+# Exact percentiles; the report's are sketched.
+DELAYS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM log_records),
+g AS (SELECT DISTINCT group_id, topic, "partition" FROM offset_commits),
+r AS (SELECT g.group_id, g.topic, epoch_us(d.timestamp) AS timestamp,
+             (SELECT epoch_us(min(c.requested_at)) FROM offset_commits c WHERE c.group_id = g.group_id AND c.topic = g.topic
+               AND c."partition" = g."partition" AND c.until_offset > d."offset") AS t
+      FROM g JOIN d ON d.topic = g.topic AND d."partition" = g."partition")
+SELECT group_id, topic, count(t) AS delivered, count(*) - count(t) AS waiting,
+       list((t - timestamp) / 1e6 ORDER BY t - timestamp) FILTER (t - timestamp IS NOT NULL) AS delays
+FROM r GROUP BY 1, 2
+"""
+
+
+def retention_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partitions where a group will lose unread records to retention within a day of the log's newest record."""
+    t = Inputs(spark, base_dir)
+    now = t.log.agg(F.unix_micros(F.max("timestamp"))).first()[0] or 0
+    starts = offs.current_offsets(t.subscriptions, t.offsets, t.bounds, "partition_earliest").join(t.bounds, TP)
+    starts = starts.select(*GTP, F.col("committed_offset").alias("start_offset"), "end_offset")
+    return segments.retention_risk(t.log, t.topics, starts, now)
+
+
+RETENTION_RISK_SQL = "WITH " + _SUBSCRIBED + """,
+st AS (SELECT group_id, topic, "partition", n, CASE WHEN c IS NULL THEN e ELSE greatest(c, e) END AS s FROM m),
+d AS (SELECT DISTINCT topic, "partition", "offset", timestamp + to_hours(retention_hours) AS x
+      FROM log_records JOIN topics USING (topic) WHERE cleanup_policy = 'delete')
+SELECT st.group_id, st.topic, st."partition", st.s AS start_offset,
+       count(*) FILTER (x <= (SELECT max(timestamp) FROM log_records) + to_hours(24)) AS at_risk,
+       min(x) AS next_expiry, any_value(st.n - st.s <= 100) AS withheld
+FROM st JOIN d ON d.topic = st.topic AND d."partition" = st."partition" AND d."offset" >= st.s
+GROUP BY 1, 2, 3, 4 HAVING at_risk > 0
+"""
