@@ -17,10 +17,12 @@ from ledgerflow.operators import ledger as led
 from ledgerflow.operators import log as logops
 from ledgerflow.operators import offsets as offs
 from ledgerflow.plans import ingest
+from ledgerflow.plans.file_bounds import refreshed_bounds
 from ledgerflow.plans.inputs import Inputs
 from ledgerflow.plans.state import StateStore
 from ledgerflow.schemas import COORD, DECODED_SCHEMA, GTP, LEDGER_SCHEMA, PENDING, RK, TP
 from ledgerflow.session import materialize, new_run_dir
+from ledgerflow.sources.tables import table_path
 
 INGEST_GROUP = "billing-sync"
 
@@ -112,7 +114,8 @@ def serve(spark: SparkSession, base_dir: str, state_path: str, out_path: str, **
     ``ingest.Ingestion``.
     """
     t, store = Inputs(spark, base_dir), StateStore(spark, state_path)
-    ingest.resume(spark, t.log, t.bounds, t.subscriptions, t.offsets, t.ledger, store, out_path, **options)
+    bounds = refreshed_bounds(spark, table_path(base_dir, "log_records"), store)
+    ingest.resume(spark, t.log, bounds, t.subscriptions, t.offsets, t.ledger, store, out_path, **options)
     stored = ingest.read_output(spark, out_path, STORED_KEYS).groupBy(*GTP).agg(F.count("*").alias("records"))
     return store.offsets().join(stored, GTP, "left").select(*GTP, "committed_offset", F.coalesce("records", F.lit(0)).alias("records"))
 

@@ -88,12 +88,28 @@ class StateStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self._folder(n)}/{name}")
 
-    def write(self, **tables: DataFrame) -> int:
-        """Write the given tables as one new committed version and return its number."""
+    def part_paths(self, name: str, column: str) -> dict[str, str]:
+        """For each value of the column that divides table ``name``, the newest committed folder holding it."""
+        found: dict[str, str] = {}
+        for n in self.committed_versions():
+            for folder in list_children(self.spark, f"{self._folder(n)}/{name}"):
+                if folder.startswith(f"{column}="):
+                    found[folder[len(column) + 1:]] = f"{self._folder(n)}/{name}/{folder}"
+        return found
+
+    def write(self, partition_by: dict[str, str] | None = None, **tables: DataFrame) -> int:
+        """Write the given tables as one new committed version and return its number.
+
+        ``partition_by`` names a column that divides a table into folders; such
+        a version may hold only the parts that changed (``part_paths``).
+        """
         existing = self._all_versions()
         n = (existing[-1] + 1) if existing else 1
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self._folder(n)}/{name}")
+            writer = df.write.mode("errorifexists")
+            if name in (partition_by or {}):
+                writer = writer.partitionBy(partition_by[name])
+            writer.parquet(f"{self._folder(n)}/{name}")
         self._touch(f"{self._folder(n)}/{MARKER}")
         return n
 

@@ -50,9 +50,10 @@ def read_log_checked(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, base_dir: str, name: str = "log_records",
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """Stream the log's files from the first one, with the declared schema.
 
+    A micro-batch takes files up to the given number and size, one at least.
     A file stream source needs a folder or a glob, so a single file is matched
     through a one-character class in its name.
     """
@@ -61,6 +62,8 @@ def stream_log(spark: SparkSession, base_dir: str, name: str = "log_records",
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(f"{head}[{last}]")
 
 
