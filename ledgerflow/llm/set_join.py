@@ -7,12 +7,16 @@ its position and the size of their sets. Pairs that meet in fewer than four of
 their first shingles are there by chance; such texts have too few in common.
 
 Relations between sets save most of the work. Texts that share several of their
-smallest shingle hashes with one often-copied text form a family of highly
-similar sets. A family is compared in one go: shingles that its sets share are
-counted once for all of them, and what they have in common follows from there.
-In the index lists a family is one block, and the pairs inside a block are
-skipped, as their answers are known. Positions too far apart for the overlap
-needed rule a pair out. Only the pairs left are compared one by one.
+smallest shingle hashes with one often-copied text are compared with that head;
+those linked with it form its family. A family is one block in the index lists,
+and the pairs inside a block are skipped, as their sets are connected already.
+Positions too far apart for the overlap needed rule a pair out, too.
+
+What a pair from two families has in common follows within bounds from what
+their heads have in common and from the few shingles in which each differs from
+its own head. So the heads are compared first. If these are linked, so are the
+families; if not, the bounds settle most of the pairs between them. Only the
+pairs left are compared one by one.
 """
 
 from __future__ import annotations
@@ -36,8 +40,6 @@ LIKENESS = 75
 #: Smallest hashes of a set that look for its family, and how many must be shared.
 SMALLEST = 12
 FAMILY_SHARED = 2
-#: Texts of a family that are compared with as many others at a time.
-FAMILY_BLOCK = 500
 #: Common shingles that are put last in the order; any choice gives the same links.
 COMMON = 500_000
 #: Early shingles that a pair must share, or all that it needs to have in common.
@@ -111,36 +113,36 @@ def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                  .mapInArrow(compare, "a long, b long, common long, n_a long, n_b long"), "overlaps")
 
 
-def _link_family(table: pa.Table) -> pa.Table:
-    """Connected texts (a, b) among some texts of a family, each with the first text it reaches."""
-    table = table.combine_chunks().sort_by("key")
-    sets = shingle_sets(table["text"].chunk(0))
-    size = np.array([len(s) for s in sets])
-    every, codes, _ = distinct(np.concatenate(sets))
-    owner, count = np.repeat(np.arange(len(sets)), size), np.bincount(codes)
-    shared = np.flatnonzero(count > 1)
-    column = np.full(len(every), -1)
-    column[shared] = np.arange(len(shared))
-    order = np.argsort(column[codes], kind="stable")
-    owner, column = owner[order], column[codes][order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, len(shared), 2_000):
-        a, b = np.searchsorted(column, [start, start + 2_000])
-        part = np.zeros((len(sets), 2_000), np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= LIKENESS * (size[:, None] + size - common)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        least = np.where(linked, label, len(sets)).min(axis=1)
-        if np.array_equal(least, label):
-            break
-        label = least
-    key = table["key"].to_numpy()
-    own = np.flatnonzero(label != np.arange(len(sets)))
-    return pa.table({"a": key[label[own]], "b": key[own]})
+def _linked(common: str = "common", size: str = "n_a + n_b") -> str:
+    return f"100 * ({common}) >= {LIKENESS} * ({size} - ({common}))"
+
+
+def _families(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Texts linked with the head of a family: rows (a, b, common, n_a, n_b), ``a`` the head. No head has a head itself."""
+    hashes = sets.select("key", "copies", F.explode("smallest").alias("hash"))
+    heads = hashes.groupBy("hash").agg(F.max(F.struct("copies", (-F.col("key")).alias("k"))).alias("head"), F.count("*").alias("m")).filter("m > 1").drop("m")
+    chosen = (hashes.join(heads, "hash").groupBy("key", "head").agg(F.count("*").alias("m")).filter(f"m >= {FAMILY_SHARED}")
+              .groupBy("key").agg(F.max("head").alias("head")).select((-F.col("head.k")).alias("a"), F.col("key").alias("b")))
+    chosen = saved(chosen.filter("a <> b"), "heads")
+    # A text that others look up to can itself look up to a third one; it then stays with its own family.
+    pairs = chosen.join(chosen.select(F.col("a").alias("b")).distinct(), "b", "left_anti").select("a", "b")
+    return overlaps(docs, pairs).filter(_linked())
+
+
+def _links_between(docs: DataFrame, pairs: DataFrame, families: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect whatever the candidate pairs connect, heads compared first."""
+    own = sizes.join(families.select(F.col("b").alias("key"), "a", (F.col("n_b") - F.col("common")).alias("more"), (F.col("n_a") - F.col("common")).alias("less")), "key", "left")
+    own = own.select("key", "n", F.coalesce("a", "key").alias("head"), F.coalesce("more", F.lit(0)).alias("more"), F.coalesce("less", F.lit(0)).alias("less"))
+    side = lambda x: own.select(*[F.col(c).alias(x if c == "key" else f"{c}_{x}") for c in own.columns])
+    low, high = F.least("head_a", "head_b"), F.greatest("head_a", "head_b")
+    known = saved(pairs.join(side("a"), "a").join(side("b"), "b").withColumns({"low": low, "high": high}), "known-pairs")
+    heads = overlaps(docs, known.select(F.col("low").alias("a"), F.col("high").alias("b")).distinct())
+    families_linked = heads.filter(_linked()).select("a", "b")
+    apart = known.join(heads.filter(f"not ({_linked()})").select(F.col("a").alias("low"), F.col("b").alias("high"), "common"), ["low", "high"])
+    apart = apart.filter("a <> head_a or b <> head_b")
+    sure = apart.filter(_linked("common - less_a - less_b")).select("a", "b")
+    open_ = apart.filter(f"not ({_linked('common - less_a - less_b')}) and {_linked('least(common + more_a + more_b, n_a, n_b)')}")
+    return families_linked.union(sure).union(overlaps(docs, open_.select("a", "b")).filter(_linked()).select("a", "b"))
 
 
 def _candidates(docs: DataFrame, blocks: DataFrame, common: np.ndarray, rank: np.ndarray, buckets: int) -> DataFrame:
@@ -218,23 +220,13 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     # Equal sets count as one, that of the smallest key.
     different = saved(sets.filter("n > 0 and key is not null").groupBy("checksum", "n").agg(F.min("key").alias("key"), F.first("smallest").alias("smallest"),
                                                                                             F.count("*").alias("copies")), "different")
-    hashes = different.select("key", "copies", F.explode("smallest").alias("hash"))
-    heads = hashes.groupBy("hash").agg(F.max(F.struct("copies", (-F.col("key")).alias("k"))).alias("head"), F.count("*").alias("m")).filter("m > 1").drop("m")
-    families = saved(hashes.join(heads, "hash").groupBy("key", "head").agg(F.count("*").alias("m")).filter(f"m >= {FAMILY_SHARED}")
-                     .groupBy("key").agg(F.max("head").alias("head")).select("key", (-F.col("head.k")).alias("family")), "families")
-    blocks = saved(different.join(families, "key", "left").select("key", "n", F.coalesce("family", "key").alias("block")), "blocks")
-
-    parts = families.groupBy("family").agg(F.count("*").alias("m")).filter("m > 1").select("family", F.ceil(F.col("m") / FAMILY_BLOCK).cast("int").alias("parts"))
-    own = families.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
-    cells = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cells = cells.groupBy("key").agg(F.collect_list(F.struct("family", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))).alias("at"))
-    inside = saved(docs.join(cells, "key").select("key", F.explode("at").alias("at"), "text").select("key", "at.*", "text")
-                   .groupBy("family", "i", "j").applyInArrow(_link_family, "a long, b long"), "family-links")
+    families = saved(_families(docs, different), "families")
+    blocks = saved(different.join(families.select(F.col("b").alias("key"), "a"), "key", "left").select("key", "n", F.coalesce("a", "key").alias("block")), "blocks")
 
     entries = (different.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) * (100 - LIKENESS) // 100
     pairs = saved(_candidates(docs, blocks, common, rank, 1 + entries // BUCKET_ROWS), "candidates")
-    links = inside.union(overlaps(docs, pairs).filter(f"100 * common >= {LIKENESS} * (n_a + n_b - common)").select("a", "b"))
-    group = components(links).withColumnRenamed("node", "first")
+    links = _links_between(docs, pairs, families, different.select("key", "n"))
+    group = components(families.select("a", "b").union(links)).withColumnRenamed("node", "first")
     return (sets.join(different.select("checksum", "n", F.col("key").alias("first")), ["checksum", "n"], "left").join(group, "first", "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
                     F.when(F.col("key").isNotNull(), F.coalesce("component", "first", "key")).alias("component_id")))

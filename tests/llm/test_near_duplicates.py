@@ -47,3 +47,14 @@ def test_odd_rows(corpus, odd_rows):
     assert sorted(r.doc_id for r in out) == sorted(k for k, _ in odd_rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == expected(odd_rows)
     assert set_join.duplicate_groups(corpus([])).count() == 0
+
+
+def test_families_whose_members_differ_from_their_heads(corpus):
+    """Two families of edited copies, and texts between them that are linked with some members of a family only."""
+    base = prose(91, 100)
+    other = changed(base, 9, 92)
+    rows = [(1, base), (2, base), (3, other), (4, other)]
+    rows += [(100 + i, changed(base, i % 7, i)) for i in range(60)] + [(200 + i, changed(other, i % 7, 300 + i)) for i in range(60)]
+    rows += [(400 + i, changed(changed(base, 4, 500 + i), 4, 600 + i)) for i in range(40)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.duplicate_groups(corpus(rows)).collect()}
+    assert got == expected(rows)
