@@ -47,6 +47,8 @@ EARLY_SHARED = 4
 #: Index entries that one task handles at a time, and texts compared with one copy of a centre.
 BUCKET_ROWS = 500_000
 MEMBERS = 500
+#: Up to so many pairs, about 20 MB, are sent to where the texts are read; beyond that the texts are shuffled.
+BROADCAST_PAIRS = 200_000
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -95,6 +97,8 @@ def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     heads = sized.select("a", "parts").distinct().select(F.col("a").alias("key"), "a", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"), F.lit(0).alias("role"))
     members = sized.select(F.col("b").alias("key"), "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.lit(1).alias("role"))
     listed = heads.unionByName(members).groupBy("key").agg(F.collect_list(F.struct("a", "part", "role")).alias("at"))
+    if sized.count() <= BROADCAST_PAIRS:
+        listed = F.broadcast(listed)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, rows = None, []
