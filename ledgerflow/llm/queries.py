@@ -23,7 +23,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    return mixing.mix(read_table(spark, base_dir, "documents")).withColumn("taken", F.col("size") * F.col("times"))
+    return mixing.mix(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times")
 
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of each document under a model learned from four fifths of them."""
     docs = read_table(spark, base_dir, "documents")
     model = context_tree.learn(docs.filter(~context_tree.held_out(F.col("doc_id"))))
-    return context_tree.score(docs, model).withColumn("held_out", context_tree.held_out(F.col("doc_id")))
+    scores = context_tree.score(docs, model)
+    return scores.select("doc_id", context_tree.held_out(F.col("doc_id")).alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
