@@ -20,3 +20,12 @@ def test_run_writes_result(spark, data_root, tmp_path):
     out = str(tmp_path / "lag")
     assert main(["run", "consumer_lag", f"{data_root}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_ingest_keeps_its_output_between_runs(spark, data_root, tmp_path, capsys):
+    folders = ["--state", str(tmp_path / "state"), "--out", str(tmp_path / "out")]
+    assert main(["ingest", f"{data_root}/sf0.001", *folders, "--group", "billing-sync"]) == 0
+    first = capsys.readouterr().out
+    assert "billing-sync" in first and spark.read.parquet(str(tmp_path / "out")).count() > 0
+    assert main(["ingest", f"{data_root}/sf0.001", *folders, "--group", "billing-sync"]) == 0
+    assert capsys.readouterr().out == first
