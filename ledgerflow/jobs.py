@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import (changelog_jobs, ingest_jobs, ledger_reports, load_jobs, log_reports,
+from ledgerflow.plans import (changelog_jobs, ingest_jobs, landing, ledger_reports, load_jobs, log_reports, migration,
                               offset_reports, payment_jobs, stream_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (log_reports, offset_reports, ledger_reports, ingest_jobs, load_jobs, changelog_jobs, payment_jobs,
-            stream_jobs)
+            stream_jobs, landing, migration)
 
 
 def catalogue() -> dict[str, Job]:

@@ -47,17 +47,28 @@ def _existing_output(spark: SparkSession, out_path: str, schema) -> DataFrame |
     return spark.read.schema(schema).parquet(out_path)
 
 
+def erased_path(out_path: str) -> str:
+    """Where the places of records that were erased from an output table are kept, so that no replay stores them again."""
+    return f"{out_path.rstrip('/')}-erased"
+
+
 def only_new(spark: SparkSession, records: DataFrame, out_path: str, *,
              prune: F.Column | None = None, groups: list[str] | None = None) -> DataFrame:
     """The rows of ``records`` whose (group_id, topic, partition, offset) the table lacks, one for each.
 
+    Records that were erased from the table don't come back.
+
     ``prune`` is an optional literal filter on topic, partition and offset that
     bounds which stored rows are read. The table has a folder for each group;
     ``groups`` names those of the records when the caller knows them, so that no
     other folder is read.
     """
     once = records.dropDuplicates(GCOORD)
-    stored = _existing_output(spark, out_path, records.select(*GCOORD).schema)
+    places = records.select(*GCOORD).schema
+    erased = _existing_output(spark, erased_path(out_path), places)
+    if erased is not None:
+        once = once.join(erased if prune is None else erased.where(prune), GCOORD, "left_anti")
+    stored = _existing_output(spark, out_path, places)
     if stored is None:
         return once
     if groups is not None:

@@ -10,6 +10,7 @@ from ledgerflow.plans.state import StateStore
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import stream_log
 from ledgerflow.streaming.jobs import start_changelog_stream, start_ingest_stream
+from ledgerflow.streaming.totals import read_totals, start_totals_stream
 
 STREAM_GROUP = "analytics-new"
 
@@ -42,3 +43,11 @@ def merge_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     _run_twice(lambda: start_changelog_stream(spark, stream_log(spark, base_dir), t.topics, store,
                                               f"{root}/checkpoint"))
     return changelog_jobs.read_changelog(store)
+
+
+def payment_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the payments into hourly totals by currency; the totals after a restart."""
+    root = new_run_dir(spark, "payment-totals")
+    store = StateStore(spark, f"{root}/state")
+    _run_twice(lambda: start_totals_stream(stream_log(spark, base_dir), store, f"{root}/checkpoint"))
+    return read_totals(store)

@@ -23,9 +23,10 @@ from ledgerflow.plans.state import StateStore
 from ledgerflow.schemas import COORD
 
 
-def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
-    w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+def start_batches(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
+                  processing_time: str | None, mode: str = "append") -> StreamingQuery:
+    """Start a stream that hands its micro-batches to ``each``, until its input ends or at intervals."""
+    w = df.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
@@ -63,7 +64,7 @@ def start_ingest_stream(spark: SparkSession, log_stream: DataFrame, subscription
         finally:
             batch.unpersist()
 
-    return _start(stream, each, checkpoint, available_now, processing_time)
+    return start_batches(stream, each, checkpoint, available_now, processing_time)
 
 
 def start_changelog_stream(spark: SparkSession, log_stream: DataFrame, topics: DataFrame, store: StateStore,
@@ -75,4 +76,4 @@ def start_changelog_stream(spark: SparkSession, log_stream: DataFrame, topics: D
     def each(batch: DataFrame, batch_id: int) -> None:
         changelog_jobs.merge_into(store, cl.latest_per_key(batch))
 
-    return _start(stream, each, checkpoint, available_now, processing_time)
+    return start_batches(stream, each, checkpoint, available_now, processing_time)
