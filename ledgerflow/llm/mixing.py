@@ -155,7 +155,8 @@ def take(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
 
     Rows with equal keys are taken equally often, as often as the most wanted of them.
     """
-    times = saved(mix(docs, key=key, **options).groupBy(F.col(key).alias("_key")).agg(F.max("times").cast("int").alias("_times"))
-                  .filter("_times > 0"), "mix-times")
-    return (docs.join(times, docs[key].eqNullSafe(times["_key"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns]))
+    times = saved(mix(docs, key=key, **options).groupBy(F.col(key).alias("key")).agg(F.max("times").cast("int").alias("times"))
+                  .filter("times > 0"), "mix-times")
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    return (rows.join(times, rows["document"][key].eqNullSafe(times["key"]))
+            .select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*"))
