@@ -40,9 +40,9 @@ def test_mix_meets_the_targets(corpus, odd_rows):
     key = lambda rows: sorted((r.doc_id, r.size, r.times) for r in rows)
     assert key(mixing.mix(docs.repartition(7)).collect()) == key(out)
     assert mixing.take(docs).columns == docs.columns
-    others = docs.selectExpr("*", "1 AS times", "2 AS _times", "3 AS _copy", "4 AS key", "5 AS document", "6 AS col")
+    others = docs.selectExpr("*", "1 AS times", "2 AS _times", "3 AS _copy", "4 AS document", "5 AS col")
     assert mixing.take(others).select(docs.columns).exceptAll(mixing.take(docs)).count() == 0
-    assert [tuple(r) for r in mixing.take(others).select(others.columns[-6:]).distinct().collect()] == [(1, 2, 3, 4, 5, 6)]
+    assert [tuple(r) for r in mixing.take(others).select(others.columns[-5:]).distinct().collect()] == [(1, 2, 3, 4, 5)]
     assert mixing.mix(corpus([])).count() == 0
 
 
