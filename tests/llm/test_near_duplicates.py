@@ -58,3 +58,11 @@ def test_families_whose_members_differ_from_their_heads(corpus):
     rows += [(400 + i, changed(changed(base, 4, 500 + i), 4, 600 + i)) for i in range(40)]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.duplicate_groups(corpus(rows)).collect()}
     assert got == expected(rows)
+
+
+def test_a_passage_of_texts_stored_apart_is_common(corpus):
+    """Each text lies in a partition of its own, so that none of them holds the passage twice."""
+    passage = prose(55, 30)
+    rows = [(i, f"{prose(2000 + i, 40)} {passage}") for i in range(6)] + [(6, prose(3000, 40))]
+    found = set_join.common_shingles(corpus(rows).selectExpr("doc_id as key", "text").repartition(7, "key"), 3).collect()
+    assert len(found) == len(shingles(passage)) and {r.times for r in found} == {6}
