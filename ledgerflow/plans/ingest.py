@@ -6,7 +6,9 @@ start offsets, and numbers the next batches of every group. It is stored as one
 state version. Each batch is then claimed, read, decoded, transformed, appended
 once and finished. Claiming and finishing add an empty file each, however large
 the ledger is, and finishing completes the ranges, commits their offsets and
-removes them in one step.
+removes them in one step. Batches that follow each other share these steps up
+to a fixed number of offsets, so that the number of Spark jobs depends on how
+much there is to read, not on how finely it is cut.
 
 A stop at any point needs no cleaning up. The next start finds a claimed batch
 and runs it again, and the sink drops what the first attempt already stored.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +41,9 @@ Transform = Callable[[DataFrame], DataFrame]
 #: Column that names a group's folder in the output table.
 FOLDER = "group_folder"
 #: Batches of each group that one plan numbers. Groups that run out of ranges are refilled by the next plan.
-PLANNED_BATCHES = 50
+PLANNED_BATCHES = 10_000
+#: Offsets that batches written together span in all; a batch that spans more is written alone.
+OFFSETS_PER_WRITE = 50_000_000
 
 
 def _existing_output(spark: SparkSession, out_path: str, schema) -> DataFrame | None:
@@ -112,8 +117,9 @@ def idle_starts(subscriptions: DataFrame, offsets: DataFrame, ledger: DataFrame,
 
 @dataclass
 class Batch:
-    ranges: DataFrame       # the range keys of a processed batch
+    ranges: DataFrame       # the range keys of a processed batch, or of several in a row
     hits: DataFrame         # the log records inside them, one row per range and delivery
+    batches: int = 1        # how many planned batches these are
 
     def counts(self) -> DataFrame:
         """One row per range of the batch with the number of records found in it."""
@@ -166,15 +172,22 @@ class Ingestion:
             df.unpersist()
         return work
 
-    def step(self) -> Batch | None:
-        """Process the next planned batch of all groups; None if the plan has no further one."""
-        number = self.store.marks()[0] + 1
-        ranges = self.store.planned(number)
+    def step(self, offsets: int = 0) -> Batch | None:
+        """Process the next planned batch of all groups; None if the plan has no further one.
+
+        The batches after it join in as long as all together span up to
+        ``offsets`` offsets. A stop before the end leaves all of them claimed.
+        """
+        first = last = self.store.marks()[0] + 1
+        if offsets:
+            spans = self.store.planned_offsets(first)
+            last += max(sum(n <= offsets for n in accumulate(spans)), 1) - 1
+        ranges = self.store.planned(first, last)
         size = ranges.groupBy(*TP, F.when(F.col("from_offset") < F.col("until_offset"), size_class()).alias("size")).agg(
             F.count("*").alias("n"), F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")).collect()
         if not size:
             return None
-        self.store.claim(number)
+        self.store.claim(last)
         sizes, filled = Counter(), [r.asDict() for r in size if r["size"] is not None]
         for r in filled:
             sizes[r["size"]] += r["n"]
@@ -183,15 +196,15 @@ class Ingestion:
         records = hits.select(F.col("_lf_g").alias("group_id"), *COORD, "key", "value")
         records = decode_records(only_new(self.spark, records, self.out_path, prune=envelope, groups=self.groups))
         append(self.transform(records) if self.transform else records, self.out_path)
-        self.store.finish(number)
-        return Batch(ranges, hits)
+        self.store.finish(last)
+        return Batch(ranges, hits, last - first + 1)
 
     def run(self) -> int:
         """Work until no group has a pending range and a refill adds none; returns the number of batches."""
         done = 0
         while True:
-            while self.step():
-                done += 1
+            while batch := self.step(OFFSETS_PER_WRITE):
+                done += batch.batches
             if not self.plan():
                 return done
 

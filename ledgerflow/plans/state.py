@@ -121,18 +121,24 @@ class StateStore:
         return last(FINISHED), last(CLAIMED)
 
     def claim(self, batch: int) -> None:
-        """Mark a planned batch as being read. Claiming it again changes nothing."""
+        """Mark the planned batches up to this one as being read. Claiming them again changes nothing."""
         self._touch(f"{self._folder(self.latest('ledger'))}/{CLAIMED}{batch:08d}")
 
     def finish(self, batch: int) -> None:
-        """In one step, mark a batch as done, commit its offsets and remove its ranges."""
+        """In one step, mark the batches up to this one as done, commit their offsets and remove their ranges."""
         self._touch(f"{self._folder(self.latest('ledger'))}/{FINISHED}{batch:08d}")
 
-    def planned(self, batch: int) -> DataFrame:
-        """The range keys of one planned batch; only its row groups are read."""
-        rows = self.read("ledger").where((F.col("batch") == batch) & (F.col("status") == PENDING))
+    def planned(self, first: int, last: int) -> DataFrame:
+        """The range keys of the planned batches ``first`` to ``last``; only their row groups are read."""
+        rows = self.read("ledger").where(F.col("batch").between(first, last) & (F.col("status") == PENDING))
         return rows.select(*RK).distinct()
 
+    def planned_offsets(self, first: int) -> list[int]:
+        """How many offsets each planned batch spans, from batch ``first`` on."""
+        rows = self.read("ledger").where((F.col("batch") >= first) & (F.col("status") == PENDING))
+        span = F.greatest(F.col("until_offset") - F.col("from_offset"), F.lit(0))
+        return [r["n"] for r in rows.groupBy("batch").agg(F.sum(span).alias("n")).orderBy("batch").collect()]
+
     def ledger(self) -> DataFrame:
         """The ledger as it stands, marks applied."""
         finished, claimed = self.marks()

@@ -179,6 +179,23 @@ def test_service_continues_after_a_stop(spark, data_root, monkeypatch, moment):
     assert out.select(*GCOORD).distinct().count() == out.count()
 
 
+@pytest.mark.parametrize("at_once, writes", [(1000, 1), (300, 4), (10, 10)])
+def test_small_batches_share_a_write(spark, monkeypatch, at_once, writes):
+    """Ten batches of 100 offsets: the number of writes follows from the offsets, not from the batches."""
+    log = spark.range(1000).selectExpr("'t' as topic", "0 as partition", "id as offset", "cast('k' as binary) as key", "cast(null as binary) as value")
+    ledger = spark.createDataFrame([("g", "t", 0, a, a + 50, 0) for a in range(0, 1000, 50)], LEDGER_SCHEMA)
+    store, out = StateStore.fresh(spark, "test-together"), new_run_dir(spark, "test-together-out")
+    store.write(offsets=spark.createDataFrame([], OFFSETS_SCHEMA), ledger=ledger)
+    bounds_ = spark.createDataFrame([("t", 0, 0, 1000)], "topic string, partition int, earliest_offset long, end_offset long")
+    subs = spark.createDataFrame([("g", "t")], "group_id string, topic string")
+    calls, append = [], ingest.append
+    monkeypatch.setattr(ingest, "append", lambda *args: (calls.append(1), append(*args)))
+    monkeypatch.setattr(ingest, "OFFSETS_PER_WRITE", at_once)
+    assert ingest.Ingestion(spark, log, bounds_, subs, store, out, limit=2).run() == 10 and len(calls) == writes
+    assert [r.offset for r in ingest.read_output(spark, out).orderBy("offset").collect()] == list(range(1000))
+    assert rows(store.offsets()) == [("g", "t", 0, 1000)] and store.ledger().isEmpty()
+
+
 def test_a_batch_adds_only_marks_to_the_state(spark):
     """Ten batches planned at once leave one version behind, whatever is stored beside them."""
     log = spark.range(1000).selectExpr("'t' as topic", "0 as partition", "id as offset", "cast('k' as binary) as key", "cast(null as binary) as value")
