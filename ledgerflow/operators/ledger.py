@@ -19,6 +19,8 @@ from ledgerflow.schemas import DONE, GTP, IN_FLIGHT, LEDGER_COLUMNS, PENDING, RK
 DEFAULT_MIN_SIZE = 100
 DEFAULT_MAX_SIZE = 1000
 DEFAULT_LIMIT = 10
+#: Ranges of one partition that are cut together.
+CUT_TOGETHER = 1000
 
 
 def ledger_rows(ledger: DataFrame) -> DataFrame:
@@ -32,14 +34,18 @@ def split_backlog(starts: DataFrame, bounds: DataFrame, min_size: int = DEFAULT_
 
     Partitions whose backlog is ``min_size`` or less give nothing; a final
     remainder of ``min_size`` or less is withheld. Ranges are contiguous,
-    disjoint and lie within ``[start, end)``.
+    disjoint and lie within ``[start, end)``. A long backlog, such as that of a
+    group that starts from offset 0 of an old partition, is cut by many tasks.
     """
     if not 0 <= min_size < max_size:
         raise ValueError("need 0 <= min_size < max_size")
     j = starts.select(*GTP, F.col(start_col).alias("_lf_s")).join(bounds.select(*TP, "end_offset"), TP)
     j = j.where(F.col("end_offset") - F.col("_lf_s") > min_size)
-    n = F.floor((F.col("end_offset") - F.col("_lf_s") - 1) / F.lit(max_size)).cast("bigint")
-    j = j.withColumn("_lf_i", F.explode(F.sequence(F.lit(0).cast("bigint"), n)))
+    last = F.floor((F.col("end_offset") - F.col("_lf_s") - 1) / F.lit(max_size)).cast("bigint")
+    j = j.withColumn("_lf_n", last).withColumn("_lf_i", F.explode(F.sequence(F.lit(0).cast("bigint"), "_lf_n", F.lit(CUT_TOGETHER).cast("bigint"))))
+    # With a fixed number of parts, since these few rows would be put together again for their size.
+    j = j.repartition(int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *GTP, "_lf_i")
+    j = j.withColumn("_lf_i", F.explode(F.sequence("_lf_i", F.least("_lf_n", F.col("_lf_i") + CUT_TOGETHER - 1))))
     frm = F.col("_lf_s") + F.col("_lf_i") * F.lit(max_size)
     r = j.select(*GTP, frm.alias("from_offset"),
                  F.least(frm + F.lit(max_size), F.col("end_offset")).alias("until_offset"))
