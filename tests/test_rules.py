@@ -153,3 +153,11 @@ def test_range_join_bucket_path_matches_broadcast(spark):
     want = sorted((o, f, u) for (_, _, f, u) in ranges.collect() for o in range(0, 5000, 7) if f <= o < u)
     assert a == b
     assert sorted((r[2], r[3], r[4]) for r in a) == want
+
+
+def test_a_long_backlog_is_cut_by_many_tasks(spark):
+    starts = spark.createDataFrame([("g", "t", 0, 0)], "group_id string, topic string, partition int, committed_offset long")
+    bounds = spark.createDataFrame([("t", 0, 0, 20_000_050)], "topic string, partition int, earliest_offset long, end_offset long")
+    parts = led.split_backlog(starts, bounds).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("from_offset").alias("low")).collect()
+    assert sum(r.n for r in parts) == 20_000 and min(r.low for r in parts) == 0
+    assert max(r.n for r in parts) <= 10_000
