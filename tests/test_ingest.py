@@ -196,6 +196,23 @@ def test_small_batches_share_a_write(spark, monkeypatch, at_once, writes):
     assert rows(store.offsets()) == [("g", "t", 0, 1000)] and store.ledger().isEmpty()
 
 
+def test_a_transform_sees_batches_that_share_a_write(spark, monkeypatch):
+    """The payloads are made up for the test; the first stop comes after all batches are written."""
+    log = spark.range(600).selectExpr("'t' as topic", "0 as partition", "id as offset", "cast('k' as binary) as key",
+                                      """cast(concat('{"k": ', id, '}') as binary) as value""")
+    ledger = spark.createDataFrame([("g", "t", 0, a, a + 100, 0) for a in range(0, 600, 100)], LEDGER_SCHEMA)
+    store, out = StateStore.fresh(spark, "test-transform"), new_run_dir(spark, "test-transform-out")
+    store.write(offsets=spark.createDataFrame([], OFFSETS_SCHEMA), ledger=ledger)
+    bounds_ = spark.createDataFrame([("t", 0, 0, 600)], "topic string, partition int, earliest_offset long, end_offset long")
+    subs = spark.createDataFrame([("g", "t")], "group_id string, topic string")
+    job = lambda: ingest.Ingestion(spark, log, bounds_, subs, store, out, limit=1, transform=ingest_jobs.payload_fields)
+    _stopped(monkeypatch, "write", job().run)
+    assert ingest.read_output(spark, out, ingest_jobs.PAYLOAD_FIELDS_SCHEMA).count() == 600 and store.marks() == (0, 6)
+    assert job().run() == 6
+    want = [("g", "t", 0, o, "k", o, len(f'{{"k": {o}}}')) for o in range(600)]
+    assert rows(ingest.read_output(spark, out, ingest_jobs.PAYLOAD_FIELDS_SCHEMA)) == want
+
+
 def test_a_batch_adds_only_marks_to_the_state(spark):
     """Ten batches planned at once leave one version behind, whatever is stored beside them."""
     log = spark.range(1000).selectExpr("'t' as topic", "0 as partition", "id as offset", "cast('k' as binary) as key", "cast(null as binary) as value")
