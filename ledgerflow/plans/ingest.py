@@ -68,7 +68,8 @@ def only_new(spark: SparkSession, records: DataFrame, out_path: str, *,
     ``groups`` names those of the records when the caller knows them, so that no
     other folder is read.
     """
-    once = records.dropDuplicates(GCOORD)
+    # Copies are rare. Looking for them before the shuffle, too, would sort all payloads twice.
+    once = records.repartition(*GCOORD).dropDuplicates(GCOORD)
     places = records.select(*GCOORD).schema
     erased = _existing_output(spark, erased_path(out_path), places)
     if erased is not None:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as led
 from ledgerflow.operators.log import earliest_offsets, offset_envelope_filter, range_join
-from ledgerflow.plans import ledger_reports, log_reports, offset_reports
+from ledgerflow.plans import ingest, ledger_reports, log_reports, offset_reports
 from ledgerflow.plans.inputs import Inputs
+from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import widest_intervals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -67,6 +68,18 @@ def test_offset_filter_holds_for_many_partitions(spark, data_root):
     assert log.where(offset_envelope_filter([interval("a", 0, 9, 3)])).count() == 0
 
 
+@pytest.mark.parametrize("topics, partitions, terms", [(1, 20, 20), (1, 75, 1), (20, 2, 20), (90, 3, 1)])
+def test_offset_filter_stays_short(topics, partitions, terms):
+    ranges = [{"topic": f"t{t}", "partition": p, "from_offset": 5, "until_offset": 9} for t in range(topics) for p in range(partitions)]
+    assert str(offset_envelope_filter(ranges)).count(">=") == terms
+
+
+def test_sink_looks_for_copies_only_after_the_shuffle(spark, data_root):
+    records = Inputs(spark, f"{data_root}/odd").log.withColumn("group_id", F.upper("topic"))
+    plan = ingest.only_new(spark, records, new_run_dir(spark, "test-no-output"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_repeated_partitions_keep_the_widest_interval():
     rows = [Row(topic="t", partition=1, from_offset=a, until_offset=b) for a, b in ((50, 60), (10, 20), (15, 99))]
     assert widest_intervals(rows) == ({"t": {"1": 10}}, {"t": {"1": 99}})
