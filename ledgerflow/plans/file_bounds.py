@@ -43,8 +43,8 @@ def refreshed_bounds(spark: SparkSession, log_path: str, store: StateStore) -> D
             found = log.groupBy(_file_key(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_modification_time").alias("modified"), *TP).agg(
                 F.min("offset").alias("earliest_offset"), (F.max("offset") + 1).alias("end_offset"))
             # A file without rows is known, too.
-            empty = spark.createDataFrame([(r["file"], r["modified"]) for r in new], "file string, modified timestamp").join(found, ["file", "modified"], "left_anti")
-            kept = kept.unionByName(found).unionByName(empty, allowMissingColumns=True)
+            files = spark.createDataFrame([(r["file"], r["modified"]) for r in new], "file string, modified timestamp")
+            kept = kept.unionByName(files.join(found, ["file", "modified"], "full"))
         store.write(**{TABLE: kept})
     return store.read(TABLE).where(F.col("topic").isNotNull()).groupBy(*TP).agg(
         F.min("earliest_offset").alias("earliest_offset"), F.max("end_offset").alias("end_offset"))

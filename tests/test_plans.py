@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import ledger as led
 from ledgerflow.operators.log import earliest_offsets, offset_envelope_filter, range_join
 from ledgerflow.plans import ingest, ledger_reports, log_reports, offset_reports
+from ledgerflow.plans.file_bounds import refreshed_bounds
 from ledgerflow.plans.inputs import Inputs
+from ledgerflow.plans.state import StateStore
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import widest_intervals
 
@@ -74,10 +76,31 @@ def test_offset_filter_stays_short(topics, partitions, terms):
     assert str(offset_envelope_filter(ranges)).count(">=") == terms
 
 
-def test_sink_looks_for_copies_only_after_the_shuffle(spark, data_root):
-    records = Inputs(spark, f"{data_root}/odd").log.withColumn("group_id", F.upper("topic"))
-    plan = ingest.only_new(spark, records, new_run_dir(spark, "test-no-output"))._jdf.queryExecution().executedPlan().toString()
+def test_sink_looks_for_copies_only_after_the_shuffle(spark):
+    records = spark.createDataFrame([("g", "t", 0, 1, "v"), ("g", "t", 0, 1, "v"), ("g", "t", 0, 2, None)],
+                                    "group_id string, topic string, partition int, offset bigint, value string")
+    new = ingest.only_new(spark, records, new_run_dir(spark, "test-no-output"))
+    plan = new._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted(r.offset for r in new.collect()) == [1, 2]
+
+
+def test_bounds_of_new_files_take_one_scan(spark, monkeypatch):
+    """One of the files has no rows."""
+    plans, write, log = [], StateStore.write, new_run_dir(spark, "test-log")
+
+    def noted(store, **tables):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in tables.values())
+        return write(store, **tables)
+
+    monkeypatch.setattr(StateStore, "write", noted)
+    rows = spark.createDataFrame([("t", 0, 5), ("t", 0, 9), ("t", 1, 7)], "topic string, partition int, offset bigint")
+    for part in (rows.where("offset < 8"), rows.where("offset > 8"), rows.where("offset < 0")):
+        part.coalesce(1).write.mode("append").parquet(log)
+    store = StateStore.fresh(spark, "test-one-scan")
+    assert sorted(map(tuple, refreshed_bounds(spark, log, store).collect())) == [("t", 0, 5, 10), ("t", 1, 7, 8)]
+    assert len(plans) == 1 and plans[0].count("FileScan parquet") == 1
+    assert refreshed_bounds(spark, log, store).count() == 2 and len(plans) == 1
 
 
 def test_repeated_partitions_keep_the_widest_interval():
