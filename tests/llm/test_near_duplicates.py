@@ -66,3 +66,20 @@ def test_a_passage_of_texts_stored_apart_is_common(corpus):
     rows = [(i, f"{prose(2000 + i, 40)} {passage}") for i in range(6)] + [(6, prose(3000, 40))]
     found = set_join.common_shingles(corpus(rows).selectExpr("doc_id as key", "text").repartition(7, "key"), 3).collect()
     assert len(found) == len(shingles(passage)) and {r.times for r in found} == {6}
+
+
+def test_copies_edited_too_far_to_be_linked_do_not_meet_in_pairs(corpus, monkeypatch):
+    """Pairs left to compare grow with the texts, not with the square of the copies of one text."""
+    base, saved, pairs = prose(88, 150).replace("\n", " "), set_join.saved, []
+
+    def counted(df, name):
+        out = saved(df, name)
+        if name == "candidates":
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(set_join, "saved", counted)
+    rows = [(1, base), (2, base)] + [(10 + i, changed(base, 6, 700 + i)) for i in range(200)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.duplicate_groups(corpus(rows)).collect()}
+    assert got == expected(rows)
+    assert pairs[0] <= 2 * len(rows)
