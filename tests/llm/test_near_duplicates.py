@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 from conftest import prose
 
 from ledgerflow.llm import set_join
@@ -83,3 +85,14 @@ def test_copies_edited_too_far_to_be_linked_do_not_meet_in_pairs(corpus, monkeyp
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.duplicate_groups(corpus(rows)).collect()}
     assert got == expected(rows)
     assert pairs[0] <= 2 * len(rows)
+
+
+def test_texts_are_read_in_small_slices():
+    """The memory for many texts at once stays far below what all their words and hashes would take."""
+    batch = pa.RecordBatch.from_pydict({"key": list(range(2000)), "text": [prose(i % 50, 600) for i in range(2000)]})
+    list(set_join._describe([batch.slice(0, 10)]))
+    tracemalloc.start()
+    assert sum(b.num_rows for b in set_join._describe([batch])) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20
