@@ -89,3 +89,8 @@ def test_related_texts_meet_across_the_whole_corpus(corpus, monkeypatch):
     total = sum(n for row in sequences.values() for _, n in row)
     together = sum(max(sum(n for s, n in row if s == k) for k in range(10)) for row in sequences.values() if len(row) > 1)
     assert together > 0.7 * total
+
+
+def test_tasks_of_one_process_share_known_words():
+    definition = packing.read_tokenizer()
+    assert packing._encoder(definition) is packing._encoder(definition)
